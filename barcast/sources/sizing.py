@@ -1,0 +1,28 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only when Catalyst's size estimate for it is below a limit; any
+larger side falls back to a shuffle join. Lookup tables here (the watchlist, the fetch
+log) grow with the number of tickers and files, so their size is checked every time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for file scans)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``limit`` bytes."""
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= limit else df
