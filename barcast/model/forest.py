@@ -1,0 +1,162 @@
+"""One random-forest regressor per series.
+
+Each series is fitted by Spark MLlib on its own training rows. Fits are independent
+Spark jobs submitted from a small pool of driver threads over persisted input, so
+series train concurrently and one failing series is reported while the others go on.
+Only symbol names, statuses and fitted models reach the driver; features, labels and
+predictions stay distributed.
+
+MLlib forests differ from unbounded single-machine trees: depth is bounded (default
+10) and continuous features are binned. ``featureSubsetStrategy="all"`` matches the
+use of every feature at every split.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.schema import FEATURE_COLUMNS, LABEL
+
+NUM_TREES = 100
+SEED = 42
+
+
+@dataclass
+class ForestParams:
+    num_trees: int = NUM_TREES
+    seed: int = SEED
+    max_depth: int = 10
+    max_bins: int = 32
+    feature_subset: str = "all"
+
+
+@dataclass
+class FitResult:
+    models: dict[str, PipelineModel] = field(default_factory=dict)
+    errors: dict[str, str] = field(default_factory=dict)
+
+
+def forest_pipeline(params: ForestParams | None = None) -> Pipeline:
+    """Vector assembly of the 21 features followed by the forest regressor."""
+    p = params or ForestParams()
+    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
+    forest = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=LABEL,
+        predictionCol="prediction",
+        numTrees=p.num_trees,
+        seed=p.seed,
+        maxDepth=p.max_depth,
+        maxBins=p.max_bins,
+        featureSubsetStrategy=p.feature_subset,
+    )
+    return Pipeline(stages=[assembler, forest])
+
+
+def train_forest(train: DataFrame, params: ForestParams | None = None) -> PipelineModel:
+    """Fit one forest on the given training rows."""
+    return forest_pipeline(params).fit(train)
+
+
+def ok_symbols(status: DataFrame) -> list[str]:
+    """Names of trainable series (one small row per series reaches the driver)."""
+    return sorted(r["symbol"] for r in status.where(F.col("status") == "ok").select("symbol").collect())
+
+
+def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams | None = None,
+                   parallelism: int = 8) -> FitResult:
+    """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
+
+    ``rows`` is persisted for the duration so each fit scans memory, not the source.
+    A fit that raises is recorded in ``errors`` and does not stop the others.
+    """
+    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    result = FitResult()
+
+    def fit(symbol: str):
+        try:
+            return symbol, train_forest(train.where(F.col("symbol") == symbol), params), None
+        except Exception as exc:
+            return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for symbol, model, error in pool.map(fit, list(symbols)):
+                if model is not None:
+                    result.models[symbol] = model
+                else:
+                    result.errors[symbol] = error
+    finally:
+        train.unpersist()
+    return result
+
+
+def predict_series(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Score every row of each modelled symbol with that symbol's own model.
+
+    Scoring needs no label. Rows of symbols without a model are absent.
+    """
+    scored = [
+        model.transform(rows.where(F.col("symbol") == symbol)).drop("features")
+        for symbol, model in sorted(models.items())
+    ]
+    if not scored:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    out = scored[0]
+    for df in scored[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def model_path(root: str, symbol: str) -> str:
+    return f"{root.rstrip('/')}/symbol={symbol}"
+
+
+def save_models(models: dict[str, PipelineModel], root: str) -> None:
+    """Store each model under its symbol, replacing an earlier one."""
+    for symbol, model in models.items():
+        model.write().overwrite().save(model_path(root, symbol))
+
+
+def load_models(root: str, symbols: Iterable[str]) -> dict[str, PipelineModel]:
+    return {s: PipelineModel.load(model_path(root, s)) for s in symbols}
+
+
+def num_trees(model: PipelineModel) -> int:
+    return int(model.stages[-1].getNumTrees)
+
+
+def rmse_by_symbol(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """Root mean squared error per symbol."""
+    return scored.groupBy("symbol").agg(
+        F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def status_with_fit_errors(spark: SparkSession, status: DataFrame, errors: dict[str, str]) -> DataFrame:
+    """Mark series whose fit raised as failed, with the error as the reason."""
+    if not errors:
+        return status
+    failed = spark.createDataFrame(sorted(errors.items()), "symbol string, fit_error string")
+    joined = status.join(F.broadcast(failed), "symbol", "left")
+    return joined.select(
+        "symbol",
+        F.when(F.col("fit_error").isNotNull(), F.lit("failed")).otherwise(F.col("status")).alias("status"),
+        "n_train", "n_test",
+        F.coalesce("fit_error", "reason").alias("reason"),
+    )
+
+
+def ceil_test_rows(n: int, fraction: float = 0.2) -> int:
+    return math.ceil(fraction * n)

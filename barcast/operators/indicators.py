@@ -22,10 +22,13 @@ POS = "_pos"
 _NULL_DATE_BUCKET = 1_000_000
 
 
-def _order(order: str) -> tuple[list[Column], Column]:
+def _order(order: str, tie: list[Column]) -> tuple[list[Column], Column]:
     if order == "date":
-        cols = [F.col("date").asc_nulls_last(), F.col("ingest_seq").asc()]
+        cols = [F.col("date").asc_nulls_last(), *tie]
         bucket = F.coalesce(F.year("date"), F.lit(_NULL_DATE_BUCKET)).cast("long")
+    elif order == "date_desc":
+        cols = [F.col("date").desc_nulls_last(), *tie]
+        bucket = F.coalesce(-F.year("date"), F.lit(_NULL_DATE_BUCKET)).cast("long")
     elif order == "arrival":
         cols = [F.col("ingest_seq").asc()]
         bucket = F.shiftright(F.col("ingest_seq"), SEQ_SHIFT)
@@ -34,10 +37,15 @@ def _order(order: str) -> tuple[list[Column], Column]:
     return cols, bucket
 
 
-def numbered(df: DataFrame, order: str = "date") -> DataFrame:
-    """Add the 1-based position of every row within its symbol, as ``_pos``."""
-    cols, bucket = _order(order)
-    return number_rows(df, "symbol", cols, bucket, POS)
+def numbered(df: DataFrame, order: str = "date", keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add the 1-based position of every row within ``keys`` (the symbol), as ``_pos``.
+
+    Orders: ``date`` (ascending, NULL last), ``date_desc`` (newest first, NULL last)
+    and ``arrival`` (by ``ingest_seq``); date ties keep arrival order.
+    """
+    tie = [F.col("ingest_seq").asc()] if "ingest_seq" in df.columns else []
+    cols, bucket = _order(order, tie)
+    return number_rows(df, list(keys), cols, bucket, POS)
 
 
 def sma_columns(w: Window, column: str = "close", windows: Sequence[int] = SMA_WINDOWS) -> dict[str, Column]:

@@ -43,7 +43,7 @@ _CORE = "_core"
 
 def number_rows(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[Column],
     bucket: Column,
     pos_col: str = "pos",
@@ -54,13 +54,14 @@ def number_rows(
     example the year of the date, or the delivered batch). Work is spread over
     ``(key, bucket)`` groups, so no task sees a whole series.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     with_bucket = df.withColumn(_BUCKET, bucket)
-    counts = with_bucket.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, _BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    counts = with_bucket.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, _BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     return (
-        with_bucket.join(offsets, [key, _BUCKET])
+        with_bucket.join(offsets, [*keys, _BUCKET])
         .withColumn(pos_col, (F.col("_offset") + F.row_number().over(in_bucket)).cast("long"))
         .drop(_BUCKET, "_offset")
     )
@@ -183,12 +184,15 @@ def blocked_ema(
     spans: Sequence[int],
     block_rows: int = DEFAULT_BLOCK_ROWS,
     out_names: Sequence[str] | None = None,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one exponential moving average of ``value_col`` per span, per ``key``.
 
     ``df`` must carry the 1-based ``pos_col`` from ``number_rows``. If ``df`` already
     has a ``_block`` column (from ``windowed_over_blocks``), its partitioning is
-    reused; otherwise blocks are assigned here.
+    reused; otherwise blocks are assigned here. ``summary_source``, when given, is a
+    cheaper frame with the same ``key``, ``pos_col`` and ``value_col`` rows (for example
+    the numbered rows before a window pass) from which the block maps are computed.
     """
     spans = list(spans)
     names = list(out_names or [f"ema_{s}" for s in spans])
@@ -218,7 +222,10 @@ def blocked_ema(
             rows.append((pdf[key].iat[0], int(pdf[_BLOCK].iat[0]), s, *_block_summary(positions, values, s)))
         return pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
-    narrow = df.select(key, _BLOCK, pos_col, value_col)
+    source = df if summary_source is None else summary_source
+    narrow = source.select(
+        key, F.floor((F.col(pos_col) - 1) / block_rows).cast("long").alias(_BLOCK), pos_col, value_col
+    )
     summaries = narrow.groupBy(key, _BLOCK).applyInPandas(summarize, summary_schema)
 
     # Fold the block maps in block order: state = (y, last_pos) entering each block.

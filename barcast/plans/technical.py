@@ -9,9 +9,10 @@ For each series ordered by date (NULL date last, gaps in the calendar ignored):
 * ``change``: high - low;
 * ``target_n7d``: mean of open, high, low, close of the bar seven rows ahead (the label).
 
-The whole layer is one lazy plan: a map-side-combined dedup, a row numbering in
-(symbol, year) buckets, one blocked window pass for every row-framed column, and the
-blocked EMA scan reusing that pass's partitioning.
+The layer is built from a map-side-combined dedup and a row numbering in (symbol,
+year) buckets, checkpointed once to the shared checkpoint folder; then one blocked
+window pass computes every row-framed column and the blocked EMA scan reuses that
+pass's partitioning.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from barcast.functions import bar_range, pivot_point, resistance1, resistance2,
 from barcast.operators.dedup import dedup_bars
 from barcast.operators.indicators import POS, numbered, price_wrt_vol_column, shift_exprs, sma_columns
 from barcast.operators.sequence import DEFAULT_BLOCK_ROWS, blocked_ema, windowed_over_blocks
+from barcast.session import cut_lineage
 from barcast.schema import (
     BAR_COLUMNS,
     EMA_COLUMNS,
@@ -72,12 +74,12 @@ def _finish(df: DataFrame) -> DataFrame:
 
 def add_technical_columns(clean: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add the sixteen derived columns to clean bars (unique per symbol and date)."""
-    rows = numbered(clean, "date")
+    rows = cut_lineage(numbered(clean, "date"))
     windowed = windowed_over_blocks(
         rows, "symbol", POS, lambda w: _date_ordered_columns(w, True),
         before=max(SMA_WINDOWS) - 1, after=TARGET_HORIZON, block_rows=block_rows,
     )
-    with_ema = blocked_ema(windowed, "symbol", POS, "close", EMA_SPANS, block_rows)
+    with_ema = blocked_ema(windowed, "symbol", POS, "close", EMA_SPANS, block_rows, summary_source=rows)
     return _finish(with_ema).select(*TECHNICAL_COLUMNS)
 
 
@@ -95,12 +97,12 @@ def technical_features_as_ingested(bars: DataFrame, block_rows: int = DEFAULT_BL
     remaining columns are computed by date. On a series delivered once, in date order,
     this equals ``technical_features``.
     """
-    landed = numbered(bars.select(*BAR_COLUMNS), "arrival")
+    landed = cut_lineage(numbered(bars.select(*BAR_COLUMNS), "arrival"))
     averaged = windowed_over_blocks(
         landed, "symbol", POS, lambda w: sma_columns(w, "close", SMA_WINDOWS),
         before=max(SMA_WINDOWS) - 1, after=0, block_rows=block_rows,
     )
-    averaged = blocked_ema(averaged, "symbol", POS, "close", EMA_SPANS, block_rows).drop(POS)
+    averaged = blocked_ema(averaged, "symbol", POS, "close", EMA_SPANS, block_rows, summary_source=landed).drop(POS)
     clean = dedup_bars(averaged.select(*BAR_COLUMNS, *SMA_COLUMNS, *EMA_COLUMNS))
     rows = numbered(clean, "date")
     windowed = windowed_over_blocks(

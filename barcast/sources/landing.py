@@ -38,14 +38,24 @@ def route_tickers(quote_batches: DataFrame, fetch_manifest: DataFrame, watchlist
 
 
 def to_bars(routed: DataFrame) -> DataFrame:
-    """Shape routed lines as bar rows: one row per distinct (batch_id, line_no)."""
-    unique_lines = routed.dropDuplicates(["batch_id", "line_no"])
-    return unique_lines.select(
+    """Shape routed lines as bar rows: one row per distinct (batch_id, line_no).
+
+    A line sent twice arrives as identical copies; grouping on the arrival stamp with
+    ``first`` keeps one. Every buffer is a fixed-width value, so this stays a hash
+    aggregate combined map-side.
+    """
+    stamped = routed.select(
         "symbol",
         (F.col("batch_id") * F.lit(1 << SEQ_SHIFT) + F.col("line_no")).cast("long").alias("ingest_seq"),
         coerce_timestamp("date").alias("date"),
         *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
     )
+    rest = ["date", *PRICE_COLUMNS]
+    return (
+        stamped.groupBy("symbol", "ingest_seq")
+        .agg(*[F.first(c).alias(c) for c in rest])
+        .select(*BAR_COLUMNS)
+    )
 
 
 def land_bars(quote_batches: DataFrame, fetch_manifest: DataFrame, watchlist: DataFrame) -> DataFrame:
