@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes: a date, optionally followed by one space and a 24-hour time.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# Accepted shapes: a date, optionally followed by one space and a 24-hour time
+# (hours 00-23, minutes and seconds 00-59). Year 0000 is not a calendar year.
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
 def coerce_timestamp(text: Column | str) -> Column:
@@ -23,5 +24,5 @@ def coerce_timestamp(text: Column | str) -> Column:
     values without raising under ANSI mode.
     """
     c = F.col(text) if isinstance(text, str) else text
-    if_shaped = F.when(c.rlike(DATE_TEXT_PATTERN), c)
+    if_shaped = F.when(c.rlike(DATE_TEXT_PATTERN) & ~c.startswith("0000"), c)
     return if_shaped.try_cast("timestamp_ntz")
