@@ -21,6 +21,7 @@ from barcast.model.forest import (
     save_models,
     status_with_fit_errors,
 )
+from barcast.plans.training import prepare_training as training_prepare
 from barcast.plans.training import split_train_test, training_status
 from barcast.schema import LABEL
 from barcast.session import cut_lineage
@@ -72,3 +73,49 @@ def holdout_error(scored: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2))).alias("test_rmse"),
         F.sqrt(F.avg(F.pow(F.col("_mean") - F.col(LABEL), 2))).alias("baseline_rmse"),
     )
+
+
+def _row_fingerprints(rows: DataFrame) -> DataFrame:
+    """Per series: row count and an order-free sum of row hashes."""
+    cols = [c for c in rows.columns if c not in ("split",)]
+    return rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("_h"),
+    )
+
+
+def changed_series(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Symbols whose prepared rows differ between two runs (added or removed included)."""
+    old, new = _row_fingerprints(previous), _row_fingerprints(current)
+    return (
+        new.join(old, ["symbol", "_n", "_h"], "left_anti").select("symbol")
+        .unionByName(old.join(new, ["symbol", "_n", "_h"], "left_anti").select("symbol"))
+        .distinct()
+    )
+
+
+def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataFrame, models_root: str,
+                    previous_predictions: DataFrame, params: ForestParams | None = None) -> DataFrame:
+    """Retrain and rescore only series whose prepared rows changed since the last run.
+
+    Other trainable series keep their stored model and previous predictions. Returns the
+    predictions of every trainable series: symbol, date, actual, predicted, split and
+    ``retrained``. Models of retrained series replace the stored ones.
+    """
+    rows = cut_lineage(split_train_test(training_prepare(joined)))
+    status = training_status(joined, rows)
+    changed = {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
+    trainable = ok_symbols(status)
+    retrain = [s for s in trainable if s in changed]
+    fitted = fit_per_series(rows, retrain, params)
+    save_models(fitted.models, models_root)
+    fresh = predict_series(rows, fitted.models).select(
+        "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
+        F.lit(True).alias("retrained"),
+    )
+    kept_symbols = [s for s in trainable if s not in changed]
+    kept = previous_predictions.where(F.col("symbol").isin(kept_symbols)).select(
+        "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
+        F.lit(False).alias("retrained"),
+    )
+    return fresh.unionByName(kept)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions import coerce_timestamp, nan_to_null
+from barcast.operators.dedup import dedup_bars
 from barcast.schema import BAR_COLUMNS, BARS_SCHEMA, PRICE_COLUMNS, SEQ_SHIFT
 from barcast.sources.sizing import broadcast_if_small
 
@@ -112,3 +113,18 @@ def land_new_batches(spark: SparkSession, path: str, quote_batches: DataFrame,
     present = landed_batch_ids(spark, path)
     pending = quote_batches.join(present, "batch_id", "left_anti")
     append_bars(land_bars(pending, fetch_manifest, watchlist), path)
+
+
+def merge_new_bars(spark: SparkSession, path: str, landed: DataFrame) -> None:
+    """Merge landed rows into a table holding one row per (symbol, date).
+
+    A row is inserted when its key is absent and ignored when present, so the stored
+    first arrival stays and merging the same rows again changes nothing. Within the new
+    rows the smallest ``ingest_seq`` wins; a NULL date is one key per symbol.
+    """
+    fresh = dedup_bars(landed.select(*BAR_COLUMNS))
+    if table_exists(spark, path):
+        stored = read_bars(spark, path).select("symbol", "date")
+        cond = (fresh["symbol"] == stored["symbol"]) & fresh["date"].eqNullSafe(stored["date"])
+        fresh = fresh.join(stored, cond, "left_anti")
+    append_bars(fresh, path)
