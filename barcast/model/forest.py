@@ -38,6 +38,8 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 32
     feature_subset: str = "all"
+    # Memory for node statistics per level; more lets a level train in fewer passes.
+    max_memory_mb: int = 2048
 
 
 @dataclass
@@ -59,6 +61,7 @@ def forest_pipeline(params: ForestParams | None = None) -> Pipeline:
         maxDepth=p.max_depth,
         maxBins=p.max_bins,
         featureSubsetStrategy=p.feature_subset,
+        maxMemoryInMB=p.max_memory_mb,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -74,7 +77,7 @@ def ok_symbols(status: DataFrame) -> list[str]:
 
 
 def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams | None = None,
-                   parallelism: int = 8) -> FitResult:
+                   parallelism: int = 16) -> FitResult:
     """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
 
     ``rows`` is persisted for the duration so each fit scans memory, not the source.
@@ -85,7 +88,10 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
 
     def fit(symbol: str):
         try:
-            return symbol, train_forest(train.where(F.col("symbol") == symbol), params), None
+            # One series' training rows are small; one partition keeps each of the fit's
+            # many short jobs to a single task, so fits overlap instead of queueing.
+            rows_of_series = train.where(F.col("symbol") == symbol).coalesce(1)
+            return symbol, train_forest(rows_of_series, params), None
         except Exception as exc:
             return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
 

@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on the sf0.01 tables."""
+"""Every deterministic job against the SQL stating its result, on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tests.compare import assert_frames_match, run_duckdb
 
 
 @pytest.mark.parametrize("name", sorted(expected_sql.BY_QUERY))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     expected = run_duckdb(expected_sql.BY_QUERY[name], sf001)
     assert_frames_match(actual, expected)
