@@ -78,10 +78,14 @@ def coerce_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the stored bars of the active watchlist series, pruning other series' files."""
+    """Read the stored bars of the active watchlist series, pruning other series' files.
+
+    The watchlist grows with the number of tickers, so the chosen series are applied as
+    a semi-join (dynamic partition pruning) rather than a list built on the driver.
+    """
     i = Inputs(spark, folder)
     path = _stored_bars(spark, i)
-    active = [r["symbol"] for r in i.watchlist.where(F.col("active")).select("symbol").collect()]
+    active = i.watchlist.where(F.col("active")).select("symbol")
     return scan_layer(spark, path, BARS_SCHEMA, active)
 
 

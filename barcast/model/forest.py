@@ -1,7 +1,7 @@
 """One random-forest regressor per series.
 
 Each series is fitted by Spark MLlib on its own training rows. Fits are independent
-Spark jobs submitted from a small pool of driver threads over persisted input, so
+Spark jobs submitted from a small pool of driver threads over stored input, so
 series train concurrently and one failing series is reported while the others go on.
 Only symbol names, statuses and fitted models reach the driver; features, labels and
 predictions stay distributed.
@@ -18,7 +18,6 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -80,10 +79,10 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
                    parallelism: int = 16) -> FitResult:
     """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
 
-    ``rows`` is persisted for the duration so each fit scans memory, not the source.
-    A fit that raises is recorded in ``errors`` and does not stop the others.
+    ``rows`` should be stored partitioned by symbol, so each fit reads only its own
+    series. A fit that raises is recorded in ``errors`` and does not stop the others.
     """
-    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train")
     result = FitResult()
 
     def fit(symbol: str):
@@ -95,15 +94,12 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
         except Exception as exc:
             return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for symbol, model, error in pool.map(fit, list(symbols)):
-                if model is not None:
-                    result.models[symbol] = model
-                else:
-                    result.errors[symbol] = error
-    finally:
-        train.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for symbol, model, error in pool.map(fit, list(symbols)):
+            if model is not None:
+                result.models[symbol] = model
+            else:
+                result.errors[symbol] = error
     return result
 
 

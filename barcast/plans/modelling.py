@@ -24,7 +24,8 @@ from barcast.model.forest import (
 from barcast.plans.training import prepare_training as training_prepare
 from barcast.plans.training import split_train_test, training_status
 from barcast.schema import LABEL
-from barcast.session import cut_lineage
+from barcast.session import new_work_dir
+from barcast.sources.layers import write_series
 
 
 @dataclass
@@ -35,15 +36,28 @@ class TrainedSeries:
     predictions: DataFrame
 
 
+def store_split_rows(spark: SparkSession, prepared: DataFrame) -> DataFrame:
+    """Split the prepared rows and write them once, partitioned by series.
+
+    Every later step reads one series at a time (a fit, a scoring pass), so the filter
+    on ``symbol`` prunes to that series' folder instead of scanning all series. The
+    written table also cuts the lineage back to the landed bars.
+    """
+    split = split_train_test(prepared)
+    path = new_work_dir(spark, "training-rows")
+    write_series(split, path)
+    return spark.read.schema(split.schema).parquet(path).select(*split.columns)
+
+
 def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
                     params: ForestParams | None = None, models_root: str | None = None,
                     symbols: list[str] | None = None) -> TrainedSeries:
     """Split, fit, optionally store, and score every trainable series.
 
-    The split rows are checkpointed once, so every fit and every scoring pass reads the
-    same materialised rows instead of recomputing the joined layer.
+    The split rows are stored once by series, so every fit and every scoring pass reads
+    only its own series' materialised rows instead of recomputing the joined layer.
     """
-    rows = cut_lineage(split_train_test(prepared))
+    rows = store_split_rows(spark, prepared)
     status = training_status(joined, rows)
     chosen = ok_symbols(status) if symbols is None else symbols
     fitted = fit_per_series(rows, chosen, params)
@@ -102,7 +116,7 @@ def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataF
     predictions of every trainable series: symbol, date, actual, predicted, split and
     ``retrained``. Models of retrained series replace the stored ones.
     """
-    rows = cut_lineage(split_train_test(training_prepare(joined)))
+    rows = store_split_rows(spark, training_prepare(joined))
     status = training_status(joined, rows)
     changed = {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
     trainable = ok_symbols(status)

@@ -28,9 +28,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "barcast") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "barcast",
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` sizes the JVM started for a local session, whose executors share
+    the driver's heap; on a cluster it is set by the deployment instead.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
