@@ -76,11 +76,13 @@ def ok_symbols(status: DataFrame) -> list[str]:
 
 
 def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams | None = None,
-                   parallelism: int = 16) -> FitResult:
+                   parallelism: int = 16, models_root: str | None = None) -> FitResult:
     """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
 
     ``rows`` should be stored partitioned by symbol, so each fit reads only its own
-    series. A fit that raises is recorded in ``errors`` and does not stop the others.
+    series. With ``models_root``, each model is stored by the thread that fitted it,
+    replacing an earlier one. A fit that raises is recorded in ``errors`` and does not
+    stop the others.
     """
     train = rows.where(F.col("split") == "train")
     result = FitResult()
@@ -90,7 +92,10 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
             # One series' training rows are small; one partition keeps each of the fit's
             # many short jobs to a single task, so fits overlap instead of queueing.
             rows_of_series = train.where(F.col("symbol") == symbol).coalesce(1)
-            return symbol, train_forest(rows_of_series, params), None
+            model = train_forest(rows_of_series, params)
+            if models_root is not None:
+                save_model(model, models_root, symbol)
+            return symbol, model, None
         except Exception as exc:
             return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
 
@@ -124,10 +129,15 @@ def model_path(root: str, symbol: str) -> str:
     return f"{root.rstrip('/')}/symbol={symbol}"
 
 
-def save_models(models: dict[str, PipelineModel], root: str) -> None:
-    """Store each model under its symbol, replacing an earlier one."""
-    for symbol, model in models.items():
-        model.write().overwrite().save(model_path(root, symbol))
+def save_model(model: PipelineModel, root: str, symbol: str) -> None:
+    """Store one series' model under its symbol, replacing an earlier one."""
+    model.write().overwrite().save(model_path(root, symbol))
+
+
+def save_models(models: dict[str, PipelineModel], root: str, parallelism: int = 16) -> None:
+    """Store each model under its symbol, replacing an earlier one, several at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda item: save_model(item[1], root, item[0]), models.items()))
 
 
 def load_models(root: str, symbols: Iterable[str]) -> dict[str, PipelineModel]:

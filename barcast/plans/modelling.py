@@ -18,7 +18,6 @@ from barcast.model.forest import (
     fit_per_series,
     ok_symbols,
     predict_series,
-    save_models,
     status_with_fit_errors,
 )
 from barcast.plans.training import prepare_training as training_prepare
@@ -60,10 +59,8 @@ def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
     rows = store_split_rows(spark, prepared)
     status = training_status(joined, rows)
     chosen = ok_symbols(status) if symbols is None else symbols
-    fitted = fit_per_series(rows, chosen, params)
+    fitted = fit_per_series(rows, chosen, params, models_root=models_root)
     status = status_with_fit_errors(spark, status, fitted.errors)
-    if models_root is not None:
-        save_models(fitted.models, models_root)
     scored = predict_series(rows, fitted.models)
     return TrainedSeries(rows, status, fitted.models, scored)
 
@@ -121,8 +118,7 @@ def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataF
     changed = {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
     trainable = ok_symbols(status)
     retrain = [s for s in trainable if s in changed]
-    fitted = fit_per_series(rows, retrain, params)
-    save_models(fitted.models, models_root)
+    fitted = fit_per_series(rows, retrain, params, models_root=models_root)
     fresh = predict_series(rows, fitted.models).select(
         "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
         F.lit(True).alias("retrained"),
