@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions import coerce_timestamp, nan_to_null
 from barcast.operators.dedup import dedup_bars
-from barcast.schema import BAR_COLUMNS, BARS_SCHEMA, PRICE_COLUMNS, SEQ_SHIFT
+from barcast.schema import BAR_COLUMNS, BARS_SCHEMA, PRICE_COLUMNS, QUOTE_BATCH_SCHEMA, SEQ_SHIFT
 from barcast.sources.sizing import broadcast_if_small
 
 
@@ -64,6 +64,24 @@ def land_bars(quote_batches: DataFrame, fetch_manifest: DataFrame, watchlist: Da
     return to_bars(route_tickers(quote_batches, fetch_manifest, watchlist))
 
 
+def read_delivered_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Delivered bar files in ``fmt`` (parquet, csv with a header, or json lines).
+
+    The line schema is declared, so every format yields the same columns and types and
+    the scan reads only the columns a later step uses.
+    """
+    reader = spark.read.schema(QUOTE_BATCH_SCHEMA).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("mode", "FAILFAST")
+    return reader.load(path)
+
+
+def ingest_bars(spark: SparkSession, path: str, fetch_manifest: DataFrame, watchlist: DataFrame,
+                fmt: str = "parquet") -> DataFrame:
+    """Land delivered files read from ``path`` in any supported format (no write)."""
+    return land_bars(read_delivered_lines(spark, path, fmt), fetch_manifest, watchlist)
+
+
 def batch_of(seq_col: str = "ingest_seq"):
     return F.shiftright(F.col(seq_col), SEQ_SHIFT)
 

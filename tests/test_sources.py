@@ -125,3 +125,20 @@ def test_stream_landing_resumes_without_loss_or_repeats(spark):
     streams.run_available(streams.line_stream(spark, landing_dir, 1), sink, f"{root}/ckpt")
     got = sorted(r["ingest_seq"] >> 20 for r in sink.bars_table().collect())
     assert got == [1, 1, 2]  # batch 3 is never logged, so it never lands
+
+
+def test_ingest_bars_from_csv_and_json_matches_parquet(spark, odd):
+    """Delivered files in CSV or JSON land exactly like the same lines in Parquet."""
+    from barcast.sources.tables import Inputs
+
+    inputs = Inputs(spark, odd)
+    expected = landing.land_bars(inputs.quote_batches, inputs.fetch_manifest, inputs.watchlist)
+    for fmt in ("csv", "json"):
+        path = new_work_dir(spark, f"delivered-{fmt}")
+        writer = inputs.quote_batches.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(path)
+        landed = landing.ingest_bars(spark, path, inputs.fetch_manifest, inputs.watchlist, fmt)
+        assert landed.count() == expected.count()
+        assert landed.exceptAll(expected).count() == 0
