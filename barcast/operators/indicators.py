@@ -77,14 +77,16 @@ def sma(df: DataFrame, column: str = "close", windows: Sequence[int] = SMA_WINDO
 
 
 def ema(df: DataFrame, column: str = "close", spans: Sequence[int] = EMA_SPANS,
-        order: str = "date", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+        order: str = "date", block_rows: int = DEFAULT_BLOCK_ROWS, **scan_options) -> DataFrame:
     """Exponential moving averages ``ema_n`` (a = 2/(n+1)), defined by their recurrence.
 
     NULL before the first non-null value and equal to it there; a NULL value repeats the
     previous average; a gap of g rows weighs the old average by (1-a)**g. No warm-up.
+    ``scan_options`` (``prefix_fanout``, ``prefix_levels``) tune how block maps are
+    combined; results do not depend on them.
     """
     rows = numbered(df, order)
-    return blocked_ema(rows, "symbol", POS, column, spans, block_rows).drop(POS)
+    return blocked_ema(rows, "symbol", POS, column, spans, block_rows, **scan_options).drop(POS)
 
 
 def shift_columns(df: DataFrame, back: Sequence[str] = ("volume", "open"), back_periods: int = 1,

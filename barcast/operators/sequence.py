@@ -13,8 +13,9 @@ series is cut into blocks of at most ``block_rows`` rows:
    into the neighbouring block, so row-framed windows over ``(symbol, block)`` see
    exactly the rows they would see over the whole series.
 3. ``blocked_ema`` evaluates the exponential recurrence as a parallel scan: each block
-   is reduced to an affine map of its carry-in, the maps are folded over the (small)
-   table of blocks, and each block is then finished in parallel with its carry-in.
+   is reduced to an affine map of its carry-in, the maps are composed into prefixes
+   chunk by chunk (``exclusive_prefix``), and each block is then finished in parallel
+   with its carry-in.
 
 Every shuffle is keyed by ``(symbol, block)``, so no task ever holds more than one
 block of one series, whatever the skew between series.
@@ -129,9 +130,10 @@ def windowed_over_blocks(
 # a row with value x whose previous non-null value lies g rows back gives
 #     y = (r*y_prev + a*x) / (r + a),   r = (1-a)**g,
 # and a row with a null value repeats y_prev. Each step is affine in y_prev, so a run
-# of rows composes to one affine map. The only non-affine part is the gap of a block's
-# first non-null row, which depends on where the previous block's last value was; that
-# row (the block's "anchor") is therefore resolved in the fold over blocks.
+# of rows composes to one affine map, kept relative to the run's first non-null row
+# (its "anchor"). The gap between two runs depends only on positions, so two
+# consecutive run maps compose into one; block maps are therefore combined
+# associatively, chunk by chunk, and no task folds an unbounded number of them.
 # ---------------------------------------------------------------------------
 
 
@@ -176,6 +178,89 @@ def _finish_block(positions: np.ndarray, values: np.ndarray, span: int, y_in, la
     return out
 
 
+_MAP = "_map"
+_PREFIX = "_prefix"
+
+
+def _summary_struct(anchor_pos: Column | None = None, anchor_x: Column | None = None,
+                    last_pos: Column | None = None, coef_a: Column | None = None,
+                    coef_b: Column | None = None) -> Column:
+    """A block map as one struct: anchor position and value, last position, y = a*y_anchor + b."""
+    return F.struct(
+        (F.col("anchor_pos") if anchor_pos is None else anchor_pos).cast("long").alias("anchor_pos"),
+        (F.col("anchor_x") if anchor_x is None else anchor_x).cast("double").alias("anchor_x"),
+        (F.col("last_pos") if last_pos is None else last_pos).cast("long").alias("last_pos"),
+        (F.col("coef_a") if coef_a is None else coef_a).cast("double").alias("coef_a"),
+        (F.col("coef_b") if coef_b is None else coef_b).cast("double").alias("coef_b"),
+    )
+
+
+def _empty_summary() -> Column:
+    """The map of a run with no value: it changes nothing."""
+    null_long, null_double = F.lit(None).cast("long"), F.lit(None).cast("double")
+    return _summary_struct(null_long, null_double, null_long, F.lit(1.0), F.lit(0.0))
+
+
+def _compose(alpha: Column, left: Column, right: Column) -> Column:
+    """The map of run ``left`` followed by run ``right`` (both relative to their anchors).
+
+    ``right``'s anchor follows ``left``'s last value by a known gap g, so it becomes
+    y_anchor = k*y + c with r = (1-a)**g, k = r/(r+a) and c = a*x/(r+a): affine in the
+    value leaving ``left``, and the two maps compose into one.
+    """
+    r = F.pow(F.lit(1.0) - alpha, (right["anchor_pos"] - left["last_pos"]).cast("double"))
+    k = r / (r + alpha)
+    c = alpha * right["anchor_x"] / (r + alpha)
+    both = _summary_struct(
+        left["anchor_pos"], left["anchor_x"], right["last_pos"],
+        right["coef_a"] * k * left["coef_a"],
+        right["coef_a"] * (k * left["coef_b"] + c) + right["coef_b"],
+    )
+    return F.when(right["anchor_pos"].isNull(), left).when(left["anchor_pos"].isNull(), right).otherwise(both)
+
+
+def exclusive_prefix(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    combine: Callable[[Column, Column], Column],
+    identity: Column,
+    fanout: int = 1024,
+    levels: int = 2,
+) -> DataFrame:
+    """For each row, ``combine`` folded over the ``_map`` of all earlier rows of its keys.
+
+    ``order`` is a non-negative integer column and ``combine`` must be associative with
+    ``identity`` as its neutral element. Rows are cut into chunks of ``fanout``
+    consecutive orders; each chunk is reduced to one map, the chunk maps get their own
+    prefixes one level up, and each row then folds only the earlier rows of its own
+    chunk. A fold never sees more than ``fanout`` maps except at the top level, which
+    holds ``n / fanout**(levels - 1)`` of them. Returns ``keys``, ``order`` and
+    ``_prefix``.
+    """
+    keys = list(keys)
+    item = F.struct(F.col(order).alias("o"), F.col(_MAP).alias("m"))
+
+    def fold(items: Column, start: Column) -> Column:
+        return F.aggregate(F.array_sort(items), start, lambda acc, e: combine(acc, e["m"]))
+
+    if levels <= 1:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*keys, order, fold(F.collect_list(item).over(earlier), identity).alias(_PREFIX))
+
+    chunk = f"_chunk{levels}"
+    with_chunk = df.select(*keys, order, _MAP, F.floor(F.col(order) / fanout).cast("long").alias(chunk))
+    chunk_maps = with_chunk.groupBy(*keys, chunk).agg(F.collect_list(item).alias("_items")).select(
+        *keys, chunk, fold(F.col("_items"), identity).alias(_MAP)
+    )
+    chunk_prefix = exclusive_prefix(chunk_maps, keys, chunk, combine, identity, fanout, levels - 1)
+    earlier = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = with_chunk.select(*keys, chunk, order, F.collect_list(item).over(earlier).alias("_earlier"))
+    return inner.join(chunk_prefix.withColumnRenamed(_PREFIX, "_chunk_prefix"), [*keys, chunk]).select(
+        *keys, order, fold(F.col("_earlier"), F.col("_chunk_prefix")).alias(_PREFIX)
+    )
+
+
 def blocked_ema(
     df: DataFrame,
     key: str,
@@ -185,6 +270,8 @@ def blocked_ema(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     out_names: Sequence[str] | None = None,
     summary_source: DataFrame | None = None,
+    prefix_fanout: int = 1024,
+    prefix_levels: int = 2,
 ) -> DataFrame:
     """Add one exponential moving average of ``value_col`` per span, per ``key``.
 
@@ -193,6 +280,8 @@ def blocked_ema(
     reused; otherwise blocks are assigned here. ``summary_source``, when given, is a
     cheaper frame with the same ``key``, ``pos_col`` and ``value_col`` rows (for example
     the numbered rows before a window pass) from which the block maps are computed.
+    Block maps are composed in chunks of ``prefix_fanout`` over ``prefix_levels``
+    levels (see ``exclusive_prefix``).
     """
     spans = list(spans)
     names = list(out_names or [f"ema_{s}" for s in spans])
@@ -228,33 +317,20 @@ def blocked_ema(
     )
     summaries = narrow.groupBy(key, _BLOCK).applyInPandas(summarize, summary_schema)
 
-    # Fold the block maps in block order: state = (y, last_pos) entering each block.
-    earlier = Window.partitionBy(key, "span").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    history = F.array_sort(
-        F.collect_list(F.struct(_BLOCK, "anchor_pos", "anchor_x", "last_pos", "coef_a", "coef_b")).over(earlier)
-    )
-    start = F.struct(F.lit(None).cast("double").alias("y"), F.lit(None).cast("long").alias("last"))
+    # State entering each block: the composition of all earlier blocks' maps, found
+    # chunk by chunk so that no task folds more than a bounded run of block maps.
+    maps = summaries.select(key, "span", _BLOCK, _summary_struct().alias(_MAP))
     alpha = F.lit(2.0) / (F.col("span").cast("double") + F.lit(1.0))
-
-    def step(state: Column, blk: Column) -> Column:
-        r = F.pow(F.lit(1.0) - alpha, (blk["anchor_pos"] - state["last"]).cast("double"))
-        y_anchor = F.when(state["y"].isNull(), blk["anchor_x"]).otherwise(
-            (r * state["y"] + alpha * blk["anchor_x"]) / (r + alpha)
-        )
-        return F.when(blk["anchor_pos"].isNull(), state).otherwise(
-            F.struct(
-                (blk["coef_a"] * y_anchor + blk["coef_b"]).alias("y"),
-                blk["last_pos"].alias("last"),
-            )
-        )
-
-    carry = summaries.select(key, _BLOCK, "span", F.aggregate(history, start, step).alias("state")).select(
+    prefixes = exclusive_prefix(maps, [key, "span"], _BLOCK, lambda left, right: _compose(alpha, left, right),
+                                _empty_summary(), fanout=prefix_fanout, levels=prefix_levels)
+    before = F.col(_PREFIX)
+    carry = prefixes.select(
         key,
         _BLOCK,
         F.concat(F.lit("_y_"), F.col("span").cast("string")).alias("_name_y"),
         F.concat(F.lit("_l_"), F.col("span").cast("string")).alias("_name_l"),
-        F.col("state.y").alias("y"),
-        F.col("state.last").alias("last"),
+        F.when(before["anchor_pos"].isNotNull(), before["coef_a"] * before["anchor_x"] + before["coef_b"]).alias("y"),
+        before["last_pos"].alias("last"),
     )
     carry_wide = carry.groupBy(key, _BLOCK).agg(
         *[F.max(F.when(F.col("_name_y") == f"_y_{s}", F.col("y"))).alias(f"_y_{s}") for s in spans],

@@ -94,10 +94,12 @@ def test_variants_agree_on_clean_input(spark, rows):
 
 @SLOW
 @given(closes=st.lists(st.one_of(st.none(), st.floats(min_value=1.0, max_value=100.0)), min_size=1, max_size=60),
-       block_rows=st.integers(min_value=1, max_value=9))
-def test_blocked_ema_equals_sequential_fold(spark, closes, block_rows):
+       block_rows=st.integers(min_value=1, max_value=9),
+       fanout=st.integers(min_value=2, max_value=4), levels=st.integers(min_value=1, max_value=3))
+def test_blocked_ema_equals_sequential_fold(spark, closes, block_rows, fanout, levels):
     rows = [("A", i, START + dt.timedelta(days=i), c, c, c, c, c, 1.0) for i, c in enumerate(closes)]
-    out = indicators.ema(spark.createDataFrame(rows, BARS_SCHEMA), spans=(7, 21), block_rows=block_rows)
+    out = indicators.ema(spark.createDataFrame(rows, BARS_SCHEMA), spans=(7, 21), block_rows=block_rows,
+                         prefix_fanout=fanout, prefix_levels=levels)
     got = {r["ingest_seq"]: r for r in out.collect()}
     for span in (7, 21):
         a = 2 / (span + 1)
