@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barcast.schema import FEATURE_COLUMNS, LABEL
 
@@ -76,12 +77,15 @@ def ok_symbols(status: DataFrame) -> list[str]:
 
 
 def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams | None = None,
-                   parallelism: int = 16, models_root: str | None = None) -> FitResult:
+                   parallelism: int = 16, models_root: str | None = None,
+                   predictions_root: str | None = None) -> FitResult:
     """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
 
     ``rows`` should be stored partitioned by symbol, so each fit reads only its own
     series. With ``models_root``, each model is stored by the thread that fitted it,
-    replacing an earlier one. A fit that raises is recorded in ``errors`` and does not
+    replacing an earlier one. With ``predictions_root``, the same thread scores every
+    row of its series and stores them under ``symbol=<name>`` (read them back with
+    ``read_predictions``). A fit that raises is recorded in ``errors`` and does not
     stop the others.
     """
     train = rows.where(F.col("split") == "train")
@@ -95,6 +99,9 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
             model = train_forest(rows_of_series, params)
             if models_root is not None:
                 save_model(model, models_root, symbol)
+            if predictions_root is not None:
+                folder = f"{predictions_root.rstrip('/')}/symbol={escaped_partition_value(rows, symbol)}"
+                score_one(rows, symbol, model).drop("symbol").write.mode("overwrite").parquet(folder)
             return symbol, model, None
         except Exception as exc:
             return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
@@ -108,6 +115,28 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
     return result
 
 
+def escaped_partition_value(df: DataFrame, value: str) -> str:
+    """``value`` escaped as Spark escapes partition folder names, so reads recover it."""
+    utils = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return str(utils.escapePathName(value))
+
+
+def score_one(rows: DataFrame, symbol: str, model: PipelineModel) -> DataFrame:
+    """Every row of one symbol scored by its model (``prediction`` added)."""
+    return model.transform(rows.where(F.col("symbol") == symbol).coalesce(1)).drop("features")
+
+
+def read_predictions(spark: SparkSession, rows: DataFrame, root: str, symbols: Iterable[str]) -> DataFrame:
+    """Scores stored by ``fit_per_series`` for ``symbols``, in the columns of ``rows`` plus
+    ``prediction``; empty when no symbol was scored."""
+    schema = T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())])
+    names = sorted(symbols)
+    if not names:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(root).where(F.col("symbol").isin(names))
+    return stored.select(*schema.fieldNames())
+
+
 def predict_series(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """Score every row of each modelled symbol with that symbol's own model.
 

@@ -17,7 +17,7 @@ from barcast.model.forest import (
     ForestParams,
     fit_per_series,
     ok_symbols,
-    predict_series,
+    read_predictions,
     status_with_fit_errors,
 )
 from barcast.plans.training import prepare_training as training_prepare
@@ -55,13 +55,16 @@ def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
 
     The split rows are stored once by series, so every fit and every scoring pass reads
     only its own series' materialised rows instead of recomputing the joined layer.
+    Each series is scored by the thread that fitted it and its scores are stored, so
+    later uses of the predictions read them instead of scoring again.
     """
     rows = store_split_rows(spark, prepared)
     status = training_status(joined, rows)
     chosen = ok_symbols(status) if symbols is None else symbols
-    fitted = fit_per_series(rows, chosen, params, models_root=models_root)
+    scores_root = new_work_dir(spark, "scores")
+    fitted = fit_per_series(rows, chosen, params, models_root=models_root, predictions_root=scores_root)
     status = status_with_fit_errors(spark, status, fitted.errors)
-    scored = predict_series(rows, fitted.models)
+    scored = read_predictions(spark, rows, scores_root, fitted.models.keys())
     return TrainedSeries(rows, status, fitted.models, scored)
 
 
@@ -118,8 +121,9 @@ def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataF
     changed = {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
     trainable = ok_symbols(status)
     retrain = [s for s in trainable if s in changed]
-    fitted = fit_per_series(rows, retrain, params, models_root=models_root)
-    fresh = predict_series(rows, fitted.models).select(
+    scores_root = new_work_dir(spark, "scores")
+    fitted = fit_per_series(rows, retrain, params, models_root=models_root, predictions_root=scores_root)
+    fresh = read_predictions(spark, rows, scores_root, fitted.models.keys()).select(
         "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
         F.lit(True).alias("retrained"),
     )
