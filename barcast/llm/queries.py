@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.frames import fold_of
 from barcast.llm.language import identify_languages, learn_languages
+from barcast.llm.language_model import score_texts
 from barcast.llm.mixing import mix_sources
 from barcast.llm.packing import pack_documents
 from barcast.llm.quality import learn_quality, score_column
@@ -71,3 +72,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Interleave the sources of all documents, small ones lifted."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a bigram model of four fifths of them."""
+    return score_texts(_table(spark, folder, "documents"), fold_of("doc_id", 5) == 1)

@@ -11,14 +11,28 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 # The Unicode white-space characters as the tokenizers' own patterns see them.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Distinct pieces remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+# Distinct pieces after which a Python worker starts its memory afresh.
+REMEMBERED = 1_000_000
+
+
+class Numbers(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []  # pieces not yet encoded
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
 
 
 class PieceTokenizer:
@@ -33,47 +47,33 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.begin = np.zeros(1, np.int64)
-        self.size = np.zeros(1, np.int64)
+        self.numbers = Numbers()
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        first = len(self.known)
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
-        begin = len(self.pool) + np.cumsum(size) - size
-        self.begin = np.concatenate([self.begin[:first], begin])
-        self.size = np.concatenate([self.size[:first], size])
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
+        self.begin = np.concatenate([self.begin, len(self.pool) + np.cumsum(size) - size])
+        self.size = np.concatenate([self.size, size])
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
         self.pool = np.concatenate([self.pool, flat])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, and the number of ids of each text."""
+        if len(self.numbers) > REMEMBERED:
+            self._forget()
         found = [_PIECE.findall(t) for t in texts]
-        pieces = [p for f in found for p in f]
-        new = list(set(pieces) - self.known.keys())
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self._forget()
-                new = list(set(pieces))
-            if len(new) > REMEMBERED:
-                return self._encode_plainly(texts)
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(found)), np.int64, int(ends[-1]) if len(ends) else 0)
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
         size = self.size[which]
         before = np.concatenate([[0], np.cumsum(size)])
         flat = self.pool[np.repeat(self.begin[which] - before[:-1], size) + np.arange(before[-1])]
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         return flat, np.diff(before[ends], prepend=0)
 
-    def _encode_plainly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For a text with more distinct pieces than are ever remembered."""
-        ids = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
-        return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
-
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> PieceTokenizer:

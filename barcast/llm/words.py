@@ -75,3 +75,12 @@ class Words:
         end = self.end if longest is None else np.minimum(self.end, self.begin + longest)
         return mix((self._sums[end] - self._sums[self.begin]) * self._down[self.begin])
 
+
+
+def word_hashes(texts: pa.Array, batch_bytes: int = 2 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and the number of words of each text."""
+    size = max(1, len(texts) * batch_bytes // max(1, texts.nbytes))
+    found = [(w.hashes(), w.counts) for w in (Words(texts.slice(k, size)) for k in range(0, len(texts), size))]
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate([h for h, _ in found]), np.concatenate([c for _, c in found])
