@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.frames import bounded_sample, rebatch
@@ -137,19 +137,18 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", id_col: str = "
     return LanguageFilter.build(languages, found["gram"].to_numpy(np.int64).view(np.uint64), owners)
 
 
-def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) added.
+def language_column(model: LanguageFilter, text: Column) -> Column:
+    """A struct of ``language`` and ``score`` (0 to 1) for whole texts.
 
-    Whole texts are read. A null text, or one without a letter, gets ``und`` and 0; ties go
-    to the language first in the alphabet. Existing columns of these names are replaced.
+    A null text, or one without a letter, gets ``und`` and 0; ties go to the language first in
+    the alphabet.
     """
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @F.pandas_udf("language string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = max(1, len(batch) * BATCH_BYTES // max(1, int(batch.str.len().sum())))
             parts = [model.identify(batch.iloc[k:k + size].tolist()) for k in range(0, len(batch), size)]
-            yield pd.DataFrame({"lang_pred": [x for names, _ in parts for x in names],
-                                "lang_score": np.concatenate([s for _, s in parts]) if parts else []})
+            yield pd.DataFrame({"language": [x for names, _ in parts for x in names],
+                                "score": np.concatenate([s for _, s in parts]) if parts else []})
 
-    found = identify(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.drop("lang_pred", "lang_score", "_found").withColumn("_found", found).select("*", "_found.*").drop("_found")
+    return identify(F.coalesce(text, F.lit("")))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.frames import fold_of
-from barcast.llm.language import identify_languages, learn_languages
+from barcast.llm.language import language_column, learn_languages
 from barcast.llm.language_model import score_texts
 from barcast.llm.mixing import mix_sources
+from barcast.llm.near_duplicates import near_duplicates
 from barcast.llm.packing import pack_documents
 from barcast.llm.quality import learn_quality, score_column
 from barcast.llm.token_store import read_tokens, write_tokens
@@ -42,8 +43,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the language of every document, learning from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", (fold_of("doc_id", 4) == 2).alias("held_out"))
     model = learn_languages(docs.where(~F.col("held_out")))
-    return identify_languages(docs.drop("lang"), model).select(
-        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+    found = docs.select("doc_id", "held_out", language_column(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +78,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a bigram model of four fifths of them."""
     return score_texts(_table(spark, folder, "documents"), fold_of("doc_id", 5) == 1)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles agree by 80 % or more."""
+    return near_duplicates(_table(spark, folder, "documents"))
