@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 RANGE_KEYS = 3_000_000
 _ZSTD = pa.Codec("zstd", 1)
 

@@ -28,6 +28,7 @@ from barcast.session import cut_lineage, new_work_dir
 
 FREQUENT = 64  # texts that have a frequent shingle, at least
 PAIRED = 5  # texts of at least 2**PAIRED shingles index frequent ones in pairs
+SLICE_BYTES = 2 << 20  # texts whose words are in memory at once
 CHUNK_BYTES = 8 << 20  # texts compared in one task, on either side
 
 
@@ -37,6 +38,12 @@ def shingle_sets(values: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``size`` words has one shingle, of all its words; one without words
     has none.
     """
+    rows = max(1, len(values) * SLICE_BYTES // max(1, values.nbytes))
+    parts = [_shingles(values.slice(k, rows), size) for k in range(0, max(1, len(values)), rows)]
+    return np.concatenate([s for s, _ in parts]), np.concatenate([n for _, n in parts])
+
+
+def _shingles(values: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words, counts = word_hashes(values)
     ends = np.cumsum(counts)
     owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)

@@ -14,6 +14,7 @@ from barcast.llm.mixing import mix_sources
 from barcast.llm.near_duplicates import near_duplicates
 from barcast.llm.packing import pack_documents
 from barcast.llm.quality import learn_quality, score_column
+from barcast.llm.subspaces import near_vectors
 from barcast.llm.token_store import read_tokens, write_tokens
 from barcast.llm.toxicity import learn_toxicity, toxicity_column
 from barcast.session import new_work_dir
@@ -83,3 +84,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose five-word shingles agree by 80 % or more."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of equal label whose cosine is 0.93 or more."""
+    return near_vectors(_table(spark, folder, "embeddings"))
