@@ -12,6 +12,7 @@ from barcast.llm.language import language_column, learn_languages
 from barcast.llm.language_model import score_texts
 from barcast.llm.mixing import mix_sources
 from barcast.llm.near_duplicates import near_duplicates
+from barcast.llm.neighbours import nearest_neighbours
 from barcast.llm.packing import pack_documents
 from barcast.llm.quality import learn_quality, score_column
 from barcast.llm.subspaces import near_vectors
@@ -89,3 +90,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of equal label whose cosine is 0.93 or more."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
