@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted shapes: a date, optionally followed by one space and a 24-hour time
 # (hours 00-23, minutes and seconds 00-59). Year 0000 is not a calendar year.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def coerce_timestamp(text: Column | str) -> Column:

@@ -85,7 +85,8 @@ def scan_series(spark: SparkSession, folder: str) -> DataFrame:
     """
     i = Inputs(spark, folder)
     path = _stored_bars(spark, i)
-    active = i.watchlist.where(F.col("active")).select("symbol")
+    # Spark prunes by a comparison; it takes a bare boolean column for unselective.
+    active = i.watchlist.where(F.col("active").cast("string") == "true").select("symbol")
     return scan_layer(spark, path, BARS_SCHEMA, active)
 
 
@@ -293,7 +294,7 @@ def training_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = new_work_dir(spark, "training-matrix")
     write_series(matrix, path)
-    return spark.read.parquet(path).select("symbol", "date", "split", "features", "label")
+    return spark.read.schema(matrix.schema).parquet(path).select("symbol", "date", "split", "features", "label")
 
 
 def _trained(spark: SparkSession, folder: str, models_root: str | None = None) -> modelling.TrainedSeries:
@@ -356,7 +357,7 @@ def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     )
     write_series(out, f"{root}/predictions")
     run.status.write.mode("overwrite").parquet(f"{root}/status")
-    return spark.read.parquet(f"{root}/predictions").select("symbol", "date", "actual", "predicted", "split")
+    return spark.read.schema(out.schema).parquet(f"{root}/predictions").select("symbol", "date", "actual", "predicted", "split")
 
 
 # ---------------------------------------------------------------- reports and listings

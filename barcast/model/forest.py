@@ -104,7 +104,7 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
                 score_one(rows, symbol, model).drop("symbol").write.mode("overwrite").parquet(folder)
             return symbol, model, None
         except Exception as exc:
-            return symbol, None, f"{type(exc).__name__}: {exc}"[:500]
+            return symbol, None, f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for symbol, model, error in pool.map(fit, list(symbols)):

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barcast.session import cut_lineage
 from barcast.workers import ship_by_value
 
 DEFAULT_BLOCK_ROWS = 1 << 16
@@ -141,40 +142,37 @@ def _alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
+def _run_average(values: np.ndarray, span: int) -> np.ndarray:
+    """The recurrence over rows that begin with a value; null rows repeat the last average."""
+    return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
+
+
 def _block_summary(positions: np.ndarray, values: np.ndarray, span: int) -> tuple:
     """Map of a block relative to its anchor: y_end = a_end * y_anchor + b_end."""
-    a = _alpha(span)
-    mask = ~np.isnan(values)
-    if not mask.any():
+    idx = np.flatnonzero(~np.isnan(values))
+    if not len(idx):
         return None, None, None, 1.0, 0.0
-    idx = np.flatnonzero(mask)
-    anchor = idx[0]
-    coef_a, coef_b = 1.0, 0.0
-    last = positions[anchor]
-    for i in idx[1:]:
-        r = (1.0 - a) ** float(positions[i] - last)
-        keep, take = r / (r + a), a / (r + a)
-        coef_a, coef_b = keep * coef_a, keep * coef_b + take * values[i]
-        last = positions[i]
-    return int(positions[anchor]), float(values[anchor]), int(last), coef_a, coef_b
+    a = _alpha(span)
+    r = (1.0 - a) ** np.diff(positions[idx]).astype(float)
+    from_zero = values[idx[0]:].copy()
+    from_zero[0] = 0.0
+    coef_b = float(_run_average(from_zero, span)[-1])
+    return int(positions[idx[0]]), float(values[idx[0]]), int(positions[idx[-1]]), float(np.prod(r / (r + a))), coef_b
 
 
 def _finish_block(positions: np.ndarray, values: np.ndarray, span: int, y_in, last_in) -> np.ndarray:
-    """Sequential EMA over one block, starting from the carried-in state."""
-    a = _alpha(span)
-    out = np.empty(len(values))
-    y = np.nan if y_in is None or pd.isna(y_in) else float(y_in)
-    last = None if last_in is None or pd.isna(last_in) else int(last_in)
-    for i in range(len(values)):
-        x = values[i]
-        if not np.isnan(x):
-            if last is None or np.isnan(y):
-                y = float(x)
-            else:
-                r = (1.0 - a) ** float(positions[i] - last)
-                y = (r * y + a * x) / (r + a)
-            last = int(positions[i])
-        out[i] = y
+    """Averages of one block, starting from the carried-in state."""
+    carried = y_in is not None and not pd.isna(y_in)
+    out = np.full(len(values), float(y_in) if carried else np.nan)
+    idx = np.flatnonzero(~np.isnan(values))
+    if not len(idx):
+        return out
+    run = values[idx[0]:].copy()
+    if carried:
+        a = _alpha(span)
+        r = (1.0 - a) ** float(positions[idx[0]] - last_in)
+        run[0] = (r * float(y_in) + a * run[0]) / (r + a)
+    out[idx[0]:] = _run_average(run, span)
     return out
 
 
@@ -315,7 +313,8 @@ def blocked_ema(
     narrow = source.select(
         key, F.floor((F.col(pos_col) - 1) / block_rows).cast("long").alias(_BLOCK), pos_col, value_col
     )
-    summaries = narrow.groupBy(key, _BLOCK).applyInPandas(summarize, summary_schema)
+    # Stored, as the prefixes read the maps more than once.
+    summaries = cut_lineage(narrow.groupBy(key, _BLOCK).applyInPandas(summarize, summary_schema))
 
     # State entering each block: the composition of all earlier blocks' maps, found
     # chunk by chunk so that no task folds more than a bounded run of block maps.
@@ -337,23 +336,25 @@ def blocked_ema(
         *[F.max(F.when(F.col("_name_l") == f"_l_{s}", F.col("last"))).alias(f"_l_{s}") for s in spans],
     )
 
-    # Phase 2: finish every block in parallel from its carried-in state.
-    with_carry = df.join(carry_wide, [key, _BLOCK], "left")
-    out_schema = T.StructType(
-        [f for f in with_carry.schema.fields if not f.name.startswith(("_y_", "_l_"))]
+    # Phase 2: finish every block in parallel from its carried-in state. Only the value goes
+    # through pandas; all other columns stay in Spark and get the averages by position.
+    finished_schema = T.StructType(
+        [T.StructField(key, T.StringType()), T.StructField(pos_col, T.LongType())]
         + [T.StructField(n, T.DoubleType()) for n in names]
     )
-    out_cols = out_schema.fieldNames()
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(pos_col)
         positions = pdf[pos_col].to_numpy(dtype=np.int64)
         values = pdf[value_col].to_numpy(dtype=float)
-        for s, name in zip(spans, names):
-            pdf[name] = _finish_block(positions, values, s, pdf[f"_y_{s}"].iat[0], pdf[f"_l_{s}"].iat[0])
-        return pdf[out_cols]
-
-    return with_carry.groupBy(key, _BLOCK).applyInPandas(finish, out_schema).drop(_BLOCK)
+        averages = {
+            name: _finish_block(positions, values, s, pdf[f"_y_{s}"].iat[0], pdf[f"_l_{s}"].iat[0])
+            for s, name in zip(spans, names)
+        }
+        return pd.DataFrame({key: pdf[key].to_numpy(), pos_col: positions, **averages})
+
+    finished = narrow.join(carry_wide, [key, _BLOCK], "left").groupBy(key, _BLOCK).applyInPandas(finish, finished_schema)
+    return df.drop(_BLOCK).join(finished, [key, pos_col]).select(*[c for c in df.columns if c != _BLOCK], *names)
 
 
 # The per-block functions run in Python workers; ship them with the task.
