@@ -13,6 +13,8 @@ import numpy as np
 
 from barcast.llm.features import Sparse
 
+LEAST_UPDATES = 600
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -44,7 +46,10 @@ class FactorisationMachine:
 
 def fit(rows: Sparse, labels: np.ndarray, features: int, rank: int = 8, epochs: int = 8, rate: float = 0.15,
         decay: float = 1e-5, batch: int = 128, seed: int = 7) -> FactorisationMachine:
-    """Train on ``rows``; the rarer label weighs as much in all as the more frequent one."""
+    """Train on ``rows``; the rarer label weighs as much in all as the more frequent one.
+
+    Few rows are gone through more often, until ``LEAST_UPDATES`` batches have been seen.
+    """
     rng = np.random.default_rng(seed)
     weights = np.concatenate([np.zeros((features, 1)), rng.normal(0, 0.05, (features, rank))], 1).astype(np.float32)
     past = np.full((features, 1 + rank), 1e-6, np.float32)
@@ -55,7 +60,7 @@ def fit(rows: Sparse, labels: np.ndarray, features: int, rank: int = 8, epochs:
         return model
     weight = np.where(labels > 0, 0.5 / positive, 0.5 / (1 - positive))
     past_bias = 1e-4
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_UPDATES * batch // len(labels))):
         order = rng.permutation(len(labels))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]

@@ -33,8 +33,9 @@ def bounded_sample(df: DataFrame, key: str, group: str, per_group: int) -> DataF
     """About ``per_group`` rows of every value of ``group`` (all rows where there are fewer).
 
     Rows are chosen by a hash of ``key``, so the choice depends neither on partitioning
-    nor on order. One row per group value reaches the join, which is small by design.
+    nor on order. ``group`` is a label to be learned: its few values are sent to every task, so
+    the texts stay where they are.
     """
     share = df.groupBy(group).agg((F.lit(float(per_group)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return df.join(share, group).where(draw < F.col("_share")).drop("_share")
+    return df.join(F.broadcast(share), group).where(draw < F.col("_share")).drop("_share")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = 4096
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 
 def whole_parts(weights: dict[str, float], period: int) -> dict[str, int]:

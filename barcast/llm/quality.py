@@ -18,24 +18,27 @@ BITS = 16
 BATCH_BYTES = 2 << 20
 
 
-def fit_in_task(rows: DataFrame, train) -> list:
+def fit_in_task(rows: DataFrame, train, kinds: int = 1) -> list[bytes]:
     """Extracted features of a bounded set of rows go to one task, which returns ``train``'s parts.
 
     ``rows`` has ``ends``, ``index``, ``value`` as binary columns (one row per batch) and
-    ``labels``. ``train(sparse, labels)`` returns a list of byte strings.
+    ``labels``, of which there are ``kinds`` for each text. ``train(sparse, labels, keys)`` returns
+    byte strings.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = sorted((tuple(r.values()) for b in batches for r in b.to_pylist()), key=lambda r: r[0])
         read = lambda k, kind: [np.frombuffer(p[k], kind) for p in parts]
         join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
         sizes, keys = join(read(1, np.int64), np.int64), join(read(0, np.int64), np.int64)
-        labels = join(read(4, np.float64), np.float64).reshape(len(sizes), -1)
+        labels = join(read(4, np.float64), np.float64).reshape(len(sizes), kinds)
         sparse = Sparse(np.cumsum(sizes), join(read(2, np.int32), np.int32), join(read(3, np.float32), np.float32))
         order = np.argsort(keys, kind="stable")  # the same model whatever the partitioning
         yield pa.RecordBatch.from_arrays([pa.array(train(sparse.take(order), labels[order], keys[order]), pa.binary())],
                                          names=["part"])
 
-    return [bytes(r.part) for r in rows.repartition(1).mapInArrow(run, "part binary").collect()]
+    found = [bytes(r.part) for r in rows.repartition(1).mapInArrow(run, "part binary").collect()]
+    nothing = Sparse(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
+    return found or train(nothing, np.zeros((0, kinds)), np.zeros(0, np.int64))
 
 
 def features_of(rows: DataFrame, labels: list[str], **options) -> DataFrame:

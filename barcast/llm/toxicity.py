@@ -100,7 +100,7 @@ def learn_toxicity(labelled: DataFrame, categories: list[str], id_col: str = "do
     rows = labelled.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                            F.lit(None).cast("double").alias("size"), *marks).dropna(subset=names)
     rows = bounded_sample(rows.withColumn("group", F.concat_ws(",", *names)), "doc_id", "group", per_group)
-    parts = fit_in_task(features_of(rows, names, bits=BITS, beginnings=BEGINNINGS, unit=False), _fit_chain)
+    parts = fit_in_task(features_of(rows, names, bits=BITS, beginnings=BEGINNINGS, unit=False), _fit_chain, len(names))
     models = [FactorisationMachine(float(np.frombuffer(parts[k])[0]), np.frombuffer(parts[k + 1], np.float32).reshape(-1, 1))
               for k in range(0, len(parts), 2)]
     return Chain(list(categories), models)
