@@ -55,8 +55,8 @@ def fit(rows: Sparse, labels: np.ndarray, features: int, rank: int = 8, epochs:
     past = np.full((features, 1 + rank), 1e-6, np.float32)
     model = FactorisationMachine(0.0, weights)
     positive = labels.mean() if len(labels) else 0.5
-    if positive in (0, 1):  # one label only, or no rows
-        model.bias = {0: -3.0, 1: 3.0}[int(positive)]
+    if positive in (0, 1) or not len(labels):  # one label only, or no rows
+        model.bias = {0: -3.0, 1: 3.0}.get(positive, 0.0)
         return model
     weight = np.where(labels > 0, 0.5 / positive, 0.5 / (1 - positive))
     past_bias = 1e-4
