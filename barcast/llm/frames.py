@@ -39,3 +39,13 @@ def bounded_sample(df: DataFrame, key: str, group: str, per_group: int) -> DataF
     share = df.groupBy(group).agg((F.lit(float(per_group)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.join(F.broadcast(share), group).where(draw < F.col("_share")).drop("_share")
+
+
+def with_sampled_labels(docs: DataFrame, labels: DataFrame, marks: list[str], per_group: int = 4000) -> DataFrame:
+    """``docs`` that have a label, about ``per_group`` for every combination of ``marks``.
+
+    Labels are sampled before the join, so a bounded number of them goes to every task and the
+    texts stay where they are.
+    """
+    chosen = bounded_sample(labels.select("doc_id", *marks).dropna().withColumn("_group", F.concat_ws(",", *marks)), "doc_id", "_group", per_group)
+    return docs.join(F.broadcast(chosen.drop("_group")), "doc_id")

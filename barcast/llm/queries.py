@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import fold_of
+from barcast.llm.frames import fold_of, with_sampled_labels
 from barcast.llm.language import language_column, learn_languages
 from barcast.llm.language_model import score_texts
 from barcast.llm.mixing import mix_sources
@@ -53,7 +53,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score the quality of every document, learning from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "n_chars", (fold_of("doc_id", 3) == 1).alias("held_out"))
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = learn_quality(with_sampled_labels(docs.where(~F.col("held_out")), labels.where(fold_of("doc_id", 3) != 1), ["quality"]))
     scored = docs.select("doc_id", "held_out", score_column(model, F.col("text"), F.col("n_chars")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -66,7 +66,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text", (fold_of("doc_id", 3) == 1).alias("held_out"))
     labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"), ["junk", "toxic"])
+    chain = learn_toxicity(with_sampled_labels(docs.where(~F.col("held_out")), labels.where(fold_of("doc_id", 3) != 1), ["junk", "toxic"]),
+                           ["junk", "toxic"])
     scored = docs.select("doc_id", "held_out", toxicity_column(chain, F.col("text")).alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.toxic").alias("score"),
                          (F.col("found.toxic") >= 0.5).cast("int").alias("predicted"), F.col("found.junk").alias("junk_score"))

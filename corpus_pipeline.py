@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.frames import with_sampled_labels
 from barcast.llm.language import UNKNOWN, language_column, learn_languages
 from barcast.llm.mixing import mix_sources
 from barcast.llm.near_duplicates import near_duplicates
@@ -32,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that look like those labelled as bad."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    model = learn_quality(with_sampled_labels(docs.select("doc_id", "text", "n_chars"), labels, ["quality"]))
     return docs.where(score_column(model, F.col("text"), F.col("n_chars")) >= LEAST_QUALITY)
 
 
