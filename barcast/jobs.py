@@ -23,7 +23,7 @@ from barcast.operators.dedup import dedup_bars as dedup
 from barcast.plans import joined as joined_plan
 from barcast.plans import listing, modelling, technical, training
 from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, OHLC, TECHNICAL_SCHEMA
-from barcast.session import new_work_dir
+from barcast.session import cut_lineage, new_work_dir
 from barcast.sources import landing
 from barcast.sources.layers import read_layer, replace_series, scan_series as scan_layer, write_series
 from barcast.sources.tables import Inputs
@@ -192,12 +192,15 @@ def latest_features_per_series(spark: SparkSession, folder: str) -> DataFrame:
 def archive_vs_recomputed_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Drift between the published technical values and values recomputed from current bars."""
     i = Inputs(spark, folder)
-    return reports.archive_vs_recomputed_diff(technical.technical_features(_landed(i)), i.technical_archive)
+    # The report reads the layer twice: for its values and for its series.
+    recomputed = cut_lineage(technical.technical_features(_landed(i)))
+    return reports.archive_vs_recomputed_diff(recomputed, i.technical_archive)
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 1%, 50% and 99% quantiles of the range and the volume ratio per series."""
-    return sketches.approx_quantiles(technical.technical_features(_landed(Inputs(spark, folder))))
+    bars = indicators.price_wrt_vol(_clean(Inputs(spark, folder)))
+    return sketches.approx_quantiles(bars.withColumn("change", bar_range_col()))
 
 
 def approx_distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,10 +397,11 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layers(inputs: Inputs) -> dict[str, DataFrame]:
+    """Series, dates and prices of each layer; the technical layer has those of the clean bars."""
     bars = _landed(inputs)
     return {
         "stock_data": bars,
-        "technical_features": technical.technical_features(bars),
+        "technical_features": dedup(bars),
         "joined_data": joined_plan.joined_dataset(bars, inputs.technical_archive),
     }
 

@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.sources.sizing import broadcast_if_small
 
 
 def series_with_features(bars: DataFrame, features: DataFrame) -> DataFrame:
     """Rows of ``bars`` whose symbol has at least one row in ``features`` (exact match)."""
-    have = broadcast_if_small(features.select("symbol").distinct())
+    have = features.select("symbol").distinct()
     return bars.join(have, "symbol", "left_semi")
 
 
 def series_without_features(bars: DataFrame, features: DataFrame) -> DataFrame:
     """Symbols of ``bars`` with no row in ``features``: the series a join would skip."""
-    have = broadcast_if_small(features.select("symbol").distinct())
+    have = features.select("symbol").distinct()
     return bars.select("symbol").distinct().join(have, "symbol", "left_anti")
 
 

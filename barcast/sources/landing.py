@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barcast.functions import coerce_timestamp, nan_to_null
 from barcast.operators.dedup import dedup_bars
 from barcast.schema import BAR_COLUMNS, BARS_SCHEMA, PRICE_COLUMNS, QUOTE_BATCH_SCHEMA, SEQ_SHIFT
-from barcast.sources.sizing import broadcast_if_small
+from barcast.session import cut_lineage
 
 
 def ok_batches(fetch_manifest: DataFrame) -> DataFrame:
@@ -30,9 +30,8 @@ def route_tickers(quote_batches: DataFrame, fetch_manifest: DataFrame, watchlist
     Tickers match exactly (case and spaces count); ``active`` does not matter. Lines are
     returned as given: a line sent twice gives two rows and NaN stays NaN.
     """
-    tracked = broadcast_if_small(watchlist.select("ticker", "symbol"))
-    logged = broadcast_if_small(ok_batches(fetch_manifest))
-    routed = quote_batches.join(logged, "batch_id", "left_semi").join(tracked, "ticker", "inner")
+    tracked = watchlist.select("ticker", "symbol")
+    routed = quote_batches.join(ok_batches(fetch_manifest), "batch_id", "left_semi").join(tracked, "ticker", "inner")
     return routed.select(
         "batch_id", "line_no", "ticker", "symbol", "date", *PRICE_COLUMNS, "received_at"
     )
@@ -113,24 +112,32 @@ def append_bars(df: DataFrame, path: str) -> None:
     )
 
 
-def landed_batch_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Batch ids that already have rows in the bars table (empty when there is no table)."""
-    if not table_exists(spark, path):
+def finished_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Batches whose rows are all in the bars table, as noted beside it after each landing."""
+    notes = f"{path.rstrip('/')}_finished"
+    if not table_exists(spark, notes):
         return spark.createDataFrame([], "batch_id long")
-    return read_bars(spark, path).select(batch_of().alias("batch_id")).distinct()
+    return spark.read.schema("batch_id long").parquet(notes)
 
 
 def land_new_batches(spark: SparkSession, path: str, quote_batches: DataFrame,
                      fetch_manifest: DataFrame, watchlist: DataFrame) -> None:
-    """Append the landed rows of every logged-ok batch not yet in the bars table.
+    """Append the landed rows of every logged-ok batch that is not yet wholly in the bars table.
 
-    A batch is landed or not as a whole, so a rerun after a stop appends only what is
-    missing and a second run appends nothing. The landed set is read from the table
-    itself, so there is no separate log that could disagree with the data.
+    Batches are noted as finished after their rows are stored. A stop in the middle leaves
+    some rows stored and no note, so for batches without one only rows that the table lacks
+    are added. A second run appends nothing. A ticker that becomes tracked later lands then.
     """
-    present = landed_batch_ids(spark, path)
-    pending = quote_batches.join(present, "batch_id", "left_anti")
-    append_bars(land_bars(pending, fetch_manifest, watchlist), path)
+    waiting = quote_batches.join(finished_batches(spark, path), "batch_id", "left_anti")
+    batches = cut_lineage(route_tickers(waiting, fetch_manifest, watchlist).select("batch_id").distinct())
+    landed = land_bars(waiting.join(batches, "batch_id", "left_semi"), fetch_manifest, watchlist)
+    first = batches.agg(F.min("batch_id")).first()[0]
+    if first is not None and table_exists(spark, path):
+        # Arrival stamps grow with the batch, so files of earlier batches are skipped.
+        stored = read_bars(spark, path).where(F.col("ingest_seq") >= first << SEQ_SHIFT)
+        landed = landed.join(stored.select("symbol", "ingest_seq"), ["symbol", "ingest_seq"], "left_anti")
+    append_bars(landed, path)
+    batches.write.mode("append").parquet(f"{path.rstrip('/')}_finished")
 
 
 def merge_new_bars(spark: SparkSession, path: str, landed: DataFrame) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from barcast.operators import joins, ordering, reports
 from barcast.plans.joined import joined_dataset
 from barcast.schema import BARS_SCHEMA, DERIVED_COLUMNS, JOINED_COLUMNS, TECHNICAL_SCHEMA
@@ -85,3 +87,18 @@ def test_latest_per_series(spark):
     rows = [bar("A", 1, D1), bar("A", 2, D3), bar("A", 3, None), bar("B", 4, None)]
     out = {r["symbol"]: r for r in reports.latest_per_series(spark.createDataFrame(rows, BARS_SCHEMA)).collect()}
     assert out["A"]["date"] == D3 and out["B"]["ingest_seq"] == 4
+
+
+def test_listing_of_one_date_sent_thousands_of_times(spark):
+    from barcast.plans.listing import database_listing
+
+    copies = 3000
+    bars = spark.range(copies + 3).select(
+        F.lit("a").alias("symbol"), (F.col("id") * (1 << 20)).alias("ingest_seq"),
+        F.expr(f"CASE WHEN id < {copies} THEN TIMESTAMP_NTZ'2024-01-02' WHEN id = {copies} THEN TIMESTAMP_NTZ'2024-01-03' "
+               f"WHEN id = {copies + 1} THEN TIMESTAMP_NTZ'2024-01-01' END").alias("date"),
+        *[F.col("id").cast("double").alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
+    )
+    rows = database_listing({"bars": bars}).orderBy("pos").collect()
+    assert [r["pos"] for r in rows] == list(range(1, copies + 4))
+    assert [int(r["open"]) for r in rows] == [copies, *range(copies), copies + 1, copies + 2]

@@ -11,7 +11,7 @@ import time
 import pandas as pd
 from pyspark.sql import functions as F
 
-from barcast.schema import BARS_SCHEMA, FETCH_MANIFEST_SCHEMA, WATCHLIST_SCHEMA
+from barcast.schema import BARS_SCHEMA, FETCH_MANIFEST_SCHEMA, QUOTE_BATCH_SCHEMA, WATCHLIST_SCHEMA
 from barcast.session import new_work_dir
 from barcast.sources import landing
 from barcast.sources.export import export_predictions, read_exported_predictions
@@ -116,17 +116,65 @@ def test_stream_landing_resumes_without_loss_or_repeats(spark):
     _quote_file(landing_dir, 1, "T1", ["2024-01-01", "2024-01-02"], now)
     _quote_file(landing_dir, 2, "T1", ["2024-01-03"], now + 1)
     sink = streams.BarLanding(spark, f"{root}/out", f"{manifest_dir}/*", f"{root}/watchlist.parquet")
-    streams.run_available(streams.line_stream(spark, landing_dir, 1), sink, f"{root}/ckpt")
+    streams.run_available(streams.arrivals(spark, landing_dir, f"{manifest_dir}/*", 1), sink, f"{root}/ckpt")
     assert sink.bars_table().count() == 2  # batch 2 waits for its log row
     spark.createDataFrame([(2, "T1", "5y", dt.datetime(2024, 2, 2), "ok", 1, "f2", None)], FETCH_MANIFEST_SCHEMA) \
         .write.parquet(f"{manifest_dir}/p2")
     _quote_file(landing_dir, 3, "T1", ["2024-01-04"], now + 2)
-    streams.run_available(streams.line_stream(spark, landing_dir, 1), sink, f"{root}/ckpt")
-    streams.run_available(streams.line_stream(spark, landing_dir, 1), sink, f"{root}/ckpt")
+    streams.run_available(streams.arrivals(spark, landing_dir, f"{manifest_dir}/*", 1), sink, f"{root}/ckpt")
+    streams.run_available(streams.arrivals(spark, landing_dir, f"{manifest_dir}/*", 1), sink, f"{root}/ckpt")
     got = sorted(r["ingest_seq"] >> 20 for r in sink.bars_table().collect())
     assert got == [1, 1, 2]  # batch 3 is never logged, so it never lands
 
 
+def test_stream_lands_a_file_whose_log_row_comes_last_and_replays_alike(spark):
+    root = tempfile.mkdtemp(prefix="barcast-stream-test-")
+    landing_dir, manifest_dir = f"{root}/landing", f"{root}/manifest"
+    os.makedirs(landing_dir)
+    watched = [(f"T{n}", f"t{n}_data", "equity", None, None, True, dt.date(2024, 1, 1)) for n in (1, 2)]
+    spark.createDataFrame(watched, WATCHLIST_SCHEMA).toPandas().to_parquet(f"{root}/watchlist.parquet")
+
+    def log(batch_id):
+        row = (batch_id, f"T{batch_id}", "5y", dt.datetime(2024, 2, 1), "ok", 1, "f", None)
+        spark.createDataFrame([row], FETCH_MANIFEST_SCHEMA).write.parquet(f"{manifest_dir}/p{batch_id}")
+
+    def run():
+        streams.run_available(streams.arrivals(spark, landing_dir, f"{manifest_dir}/*"), sink, f"{root}/ckpt")
+
+    log(1)
+    _quote_file(landing_dir, 1, "T1", ["2024-01-01"], time.time() - 1000)
+    _quote_file(landing_dir, 2, "T2", ["2024-01-03"], time.time() - 900)
+    sink = streams.FirstArrivalDedup(spark, f"{root}/out", f"{manifest_dir}/*", f"{root}/watchlist.parquet")
+    run()
+    assert [r["symbol"] for r in sink.bars_table().collect()] == ["t1_data"]
+    log(2)
+    run()
+    stored = sorted(sink.bars_table().collect())
+    assert [r["symbol"] for r in stored] == ["t1_data", "t2_data"]
+    assert sorted(sink.layer(BARS_SCHEMA).collect()) == stored
+
+    nothing = spark.createDataFrame([], QUOTE_BATCH_SCHEMA).withColumn("from_log", F.lit(False))
+    sink(nothing, 1)  # the second micro-batch once more
+    assert [r["symbol"] for r in sink.changed_series(1).collect()] == ["t2_data"]
+    assert sorted(sink.bars_table().collect()) == stored
+    assert sorted(sink.layer(BARS_SCHEMA).collect()) == stored
+
+
+def test_landing_completes_a_half_stored_batch(spark, odd):
+    from barcast.sources.tables import Inputs
+
+    i = Inputs(spark, odd)
+    tables = i.quote_batches, i.fetch_manifest, i.watchlist
+    expected = landing.land_bars(*tables)
+    path = new_work_dir(spark, "half-landed")
+    landing.append_bars(expected.where("ingest_seq % 2 = 0"), path)
+    for _ in range(2):
+        landing.land_new_batches(spark, path, *tables)
+        stored = landing.read_bars(spark, path)
+        assert stored.count() == expected.count()
+        assert stored.exceptAll(expected).isEmpty()
+
+
 def test_ingest_bars_from_csv_and_json_matches_parquet(spark, odd):
     """Delivered files in CSV or JSON land exactly like the same lines in Parquet."""
     from barcast.sources.tables import Inputs
