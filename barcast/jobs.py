@@ -17,11 +17,11 @@ from barcast.functions import bar_range as bar_range_col
 from barcast.functions import coerce_timestamp as coerce_timestamp_col
 from barcast.functions import ieee_divide as ieee_divide_col
 from barcast.functions import pivot_point, resistance1, resistance2, row_mean as row_mean_col, support1, support2
-from barcast.model.forest import ForestParams, load_models, num_trees, predict_series as score_series, rmse_by_symbol
+from barcast.model.forest import ForestParams, read_predictions, rmse_by_symbol, score_with_stored
 from barcast.operators import cleaning, indicators, joins, ordering, reports, sketches
 from barcast.operators.dedup import dedup_bars as dedup
 from barcast.plans import joined as joined_plan
-from barcast.plans import listing, modelling, technical, training
+from barcast.plans import daily, listing, modelling, technical, training
 from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, OHLC, TECHNICAL_SCHEMA
 from barcast.session import cut_lineage, new_work_dir
 from barcast.sources import landing
@@ -311,7 +311,7 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     run = _trained(spark, folder)
     train_err = rmse_by_symbol(run.predictions.where(F.col("split") == "train"))
     sizes = spark.createDataFrame(
-        [(s, num_trees(m), len(FEATURE_COLUMNS)) for s, m in sorted(run.models.items())],
+        [(s, f.trees, len(f.importances)) for s, f in sorted(run.forests.items())],
         "symbol string, num_trees int, num_features int",
     )
     return sizes.join(train_err, "symbol").select(
@@ -330,7 +330,9 @@ def save_models(spark: SparkSession, folder: str) -> DataFrame:
     """Store one model per series, reload it, and score with both copies."""
     root = new_work_dir(spark, "models")
     run = _trained(spark, folder, root)
-    reloaded = score_series(run.rows, load_models(root, run.models.keys()))
+    again_root = new_work_dir(spark, "rescored")
+    score_with_stored(run.rows, run.forests, root, again_root)
+    reloaded = read_predictions(spark, run.rows, again_root, run.forests)
     saved = run.predictions.select("symbol", "date", F.col("prediction").alias("prediction_saved"))
     again = reloaded.select("symbol", "date", F.col("prediction").alias("prediction_reloaded"))
     return saved.join(again, ["symbol", "date"])
@@ -341,11 +343,18 @@ def train_per_series(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "models")
     run = _trained(spark, folder, root)
     trees = spark.createDataFrame(
-        [(s, num_trees(m)) for s, m in sorted(run.models.items())], "symbol string, trees int"
+        [(s, f.trees) for s, f in sorted(run.forests.items())], "symbol string, trees int"
     )
     return run.status.join(trees, "symbol", "left").select("symbol", "status", "n_train", "n_test", "trees")
 
 
+def feature_importance_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each feature in what every series' forest explains of its label."""
+    forests = _trained(spark, folder).forests
+    shares = [(s, name, share) for s, f in sorted(forests.items()) for name, share in zip(FEATURE_COLUMNS, f.importances)]
+    return spark.createDataFrame(shares, "symbol string, feature string, importance double")
+
+
 def holdout_error_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE of each series' forest against a training-mean baseline."""
     return modelling.holdout_error(_trained(spark, folder).predictions)
@@ -419,26 +428,20 @@ def database_listing(spark: SparkSession, folder: str) -> DataFrame:
     return listing.database_listing(_layers(Inputs(spark, folder)))
 
 
-def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored predictions of every series, newest date first."""
+    return listing.prediction_listing(actual_vs_predicted(spark, folder))
+
+
+def daily_refresh_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The daily chain: land new batches, refresh technical and joined layers, retrain, export.
 
-    Returns one row per series with its status and the number of predictions exported.
+    ``root`` holds what earlier days left; without it a new folder is begun. Returns one row
+    per series with its status and the number of predictions exported.
     """
-    from barcast.sources.export import export_predictions
-
-    i = Inputs(spark, folder)
-    root = new_work_dir(spark, "daily")
-    landing.land_new_batches(spark, f"{root}/bars", i.quote_batches, i.fetch_manifest, i.watchlist)
-    bars = landing.read_bars(spark, f"{root}/bars")
-    replace_series(technical.technical_features(bars), f"{root}/technical")
-    replace_series(joined_plan.joined_dataset(bars, i.technical_archive), f"{root}/joined")
-    joined = read_layer(spark, f"{root}/joined", JOINED_SCHEMA)
-    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), ForestParams(), f"{root}/models")
-    export_predictions(modelling.prediction_table(run.predictions), f"{root}/predictions")
-    run.status.write.mode("overwrite").parquet(f"{root}/status")
+    run = daily.refresh(spark, root or new_work_dir(spark, "daily"), Inputs(spark, folder))
     exported = run.predictions.groupBy("symbol").agg(F.count(F.lit(1)).cast("long").alias("predictions"))
-    status = spark.read.parquet(f"{root}/status")
-    return status.join(exported, "symbol", "left").select(
+    return run.status.join(exported, "symbol", "left").select(
         "symbol", "status", "n_train", "n_test", F.coalesce("predictions", F.lit(0)).cast("long").alias("predictions")
     )
 

@@ -3,8 +3,8 @@
 Each series is fitted by Spark MLlib on its own training rows. Fits are independent
 Spark jobs submitted from a small pool of driver threads over stored input, so
 series train concurrently and one failing series is reported while the others go on.
-Only symbol names, statuses and fitted models reach the driver; features, labels and
-predictions stay distributed.
+Only series names and a few figures of each forest reach the driver; features, labels and
+predictions stay distributed, and each model is stored and dropped by the thread that fitted it.
 
 MLlib forests differ from unbounded single-machine trees: depth is bounded (default
 10) and continuous features are binned. ``featureSubsetStrategy="all"`` matches the
@@ -13,7 +13,6 @@ use of every feature at every split.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -38,13 +37,21 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 32
     feature_subset: str = "all"
-    # Memory for node statistics per level; more lets a level train in fewer passes.
-    max_memory_mb: int = 2048
+    # Memory for node statistics of one fit; more lets a level train in fewer passes.
+    max_memory_mb: int = 512
+
+
+@dataclass
+class Forest:
+    """What the driver keeps of a stored forest."""
+
+    trees: int
+    importances: list[float]  # of the feature columns, summing to 1
 
 
 @dataclass
 class FitResult:
-    models: dict[str, PipelineModel] = field(default_factory=dict)
+    forests: dict[str, Forest] = field(default_factory=dict)
     errors: dict[str, str] = field(default_factory=dict)
 
 
@@ -77,15 +84,12 @@ def ok_symbols(status: DataFrame) -> list[str]:
 
 
 def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams | None = None,
-                   parallelism: int = 16, models_root: str | None = None,
-                   predictions_root: str | None = None) -> FitResult:
+                   *, models_root: str, predictions_root: str, parallelism: int = 16) -> FitResult:
     """Fit one forest per symbol on its ``split == 'train'`` rows, concurrently.
 
     ``rows`` should be stored partitioned by symbol, so each fit reads only its own
-    series. With ``models_root``, each model is stored by the thread that fitted it,
-    replacing an earlier one. With ``predictions_root``, the same thread scores every
-    row of its series and stores them under ``symbol=<name>`` (read them back with
-    ``read_predictions``). A fit that raises is recorded in ``errors`` and does not
+    series. The thread that fits a series stores its model under ``models_root`` and its
+    scored rows under ``predictions_root``, replacing earlier ones. A fit that raises is recorded in ``errors`` and does not
     stop the others.
     """
     train = rows.where(F.col("split") == "train")
@@ -97,37 +101,47 @@ def fit_per_series(rows: DataFrame, symbols: Iterable[str], params: ForestParams
             # many short jobs to a single task, so fits overlap instead of queueing.
             rows_of_series = train.where(F.col("symbol") == symbol).coalesce(1)
             model = train_forest(rows_of_series, params)
-            if models_root is not None:
-                save_model(model, models_root, symbol)
-            if predictions_root is not None:
-                folder = f"{predictions_root.rstrip('/')}/symbol={escaped_partition_value(rows, symbol)}"
-                score_one(rows, symbol, model).drop("symbol").write.mode("overwrite").parquet(folder)
-            return symbol, model, None
+            model.write().overwrite().save(series_path(rows.sparkSession, models_root, symbol))
+            store_scores(rows, symbol, model, predictions_root)
+            forest = model.stages[-1]
+            return symbol, Forest(int(forest.getNumTrees), forest.featureImportances.toArray().tolist()), None
         except Exception as exc:
             return symbol, None, f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for symbol, model, error in pool.map(fit, list(symbols)):
-            if model is not None:
-                result.models[symbol] = model
+        for symbol, forest, error in pool.map(fit, list(symbols)):
+            if forest is not None:
+                result.forests[symbol] = forest
             else:
                 result.errors[symbol] = error
     return result
 
 
-def escaped_partition_value(df: DataFrame, value: str) -> str:
-    """``value`` escaped as Spark escapes partition folder names, so reads recover it."""
-    utils = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return str(utils.escapePathName(value))
+def series_path(spark: SparkSession, root: str, symbol: str) -> str:
+    """Folder of one series, its name escaped as Spark escapes partition values."""
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{root.rstrip('/')}/symbol={utils.escapePathName(symbol)}"
 
 
-def score_one(rows: DataFrame, symbol: str, model: PipelineModel) -> DataFrame:
-    """Every row of one symbol scored by its model (``prediction`` added)."""
-    return model.transform(rows.where(F.col("symbol") == symbol).coalesce(1)).drop("features")
+def store_scores(rows: DataFrame, symbol: str, model: PipelineModel, root: str) -> None:
+    """Score every row of one series and store them, replacing earlier ones."""
+    scored = model.transform(rows.where(F.col("symbol") == symbol).coalesce(1)).drop("features", "symbol")
+    scored.write.mode("overwrite").parquet(series_path(rows.sparkSession, root, symbol))
+
+
+def score_with_stored(rows: DataFrame, symbols: Iterable[str], models_root: str, predictions_root: str,
+                      parallelism: int = 16) -> None:
+    """Load each series' stored model, score all its rows and store them, several series at a time."""
+    def score(symbol: str) -> None:
+        model = PipelineModel.load(series_path(rows.sparkSession, models_root, symbol))
+        store_scores(rows, symbol, model, predictions_root)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(score, list(symbols)))
 
 
 def read_predictions(spark: SparkSession, rows: DataFrame, root: str, symbols: Iterable[str]) -> DataFrame:
-    """Scores stored by ``fit_per_series`` for ``symbols``, in the columns of ``rows`` plus
+    """Stored scores of ``symbols``, in the columns of ``rows`` plus
     ``prediction``; empty when no symbol was scored."""
     schema = T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())])
     names = sorted(symbols)
@@ -137,46 +151,6 @@ def read_predictions(spark: SparkSession, rows: DataFrame, root: str, symbols: I
     return stored.select(*schema.fieldNames())
 
 
-def predict_series(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
-    """Score every row of each modelled symbol with that symbol's own model.
-
-    Scoring needs no label. Rows of symbols without a model are absent.
-    """
-    scored = [
-        model.transform(rows.where(F.col("symbol") == symbol)).drop("features")
-        for symbol, model in sorted(models.items())
-    ]
-    if not scored:
-        return rows.withColumn("prediction", F.lit(None).cast("double")).limit(0)
-    out = scored[0]
-    for df in scored[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def model_path(root: str, symbol: str) -> str:
-    return f"{root.rstrip('/')}/symbol={symbol}"
-
-
-def save_model(model: PipelineModel, root: str, symbol: str) -> None:
-    """Store one series' model under its symbol, replacing an earlier one."""
-    model.write().overwrite().save(model_path(root, symbol))
-
-
-def save_models(models: dict[str, PipelineModel], root: str, parallelism: int = 16) -> None:
-    """Store each model under its symbol, replacing an earlier one, several at a time."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(lambda item: save_model(item[1], root, item[0]), models.items()))
-
-
-def load_models(root: str, symbols: Iterable[str]) -> dict[str, PipelineModel]:
-    return {s: PipelineModel.load(model_path(root, s)) for s in symbols}
-
-
-def num_trees(model: PipelineModel) -> int:
-    return int(model.stages[-1].getNumTrees)
-
-
 def rmse_by_symbol(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Root mean squared error per symbol."""
     return scored.groupBy("symbol").agg(
@@ -197,7 +171,3 @@ def status_with_fit_errors(spark: SparkSession, status: DataFrame, errors: dict[
         "n_train", "n_test",
         F.coalesce("fit_error", "reason").alias("reason"),
     )
-
-
-def ceil_test_rows(n: int, fraction: float = 0.2) -> int:
-    return math.ceil(fraction * n)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.model.forest import (
+    Forest,
     ForestParams,
     fit_per_series,
     ok_symbols,
@@ -31,7 +31,7 @@ from barcast.sources.layers import write_series
 class TrainedSeries:
     rows: DataFrame
     status: DataFrame
-    models: dict[str, PipelineModel]
+    forests: dict[str, Forest]
     predictions: DataFrame
 
 
@@ -50,22 +50,21 @@ def store_split_rows(spark: SparkSession, prepared: DataFrame) -> DataFrame:
 
 def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
                     params: ForestParams | None = None, models_root: str | None = None,
-                    symbols: list[str] | None = None) -> TrainedSeries:
-    """Split, fit, optionally store, and score every trainable series.
+                    predictions_root: str | None = None) -> TrainedSeries:
+    """Split, fit, store and score every trainable series.
 
     The split rows are stored once by series, so every fit and every scoring pass reads
     only its own series' materialised rows instead of recomputing the joined layer.
-    Each series is scored by the thread that fitted it and its scores are stored, so
-    later uses of the predictions read them instead of scoring again.
+    Without given folders, models and scores go to new ones.
     """
     rows = store_split_rows(spark, prepared)
     status = training_status(joined, rows)
-    chosen = ok_symbols(status) if symbols is None else symbols
-    scores_root = new_work_dir(spark, "scores")
-    fitted = fit_per_series(rows, chosen, params, models_root=models_root, predictions_root=scores_root)
+    models_root = models_root or new_work_dir(spark, "models")
+    predictions_root = predictions_root or new_work_dir(spark, "scores")
+    fitted = fit_per_series(rows, ok_symbols(status), params, models_root=models_root, predictions_root=predictions_root)
     status = status_with_fit_errors(spark, status, fitted.errors)
-    scored = read_predictions(spark, rows, scores_root, fitted.models.keys())
-    return TrainedSeries(rows, status, fitted.models, scored)
+    scored = read_predictions(spark, rows, predictions_root, fitted.forests)
+    return TrainedSeries(rows, status, fitted.forests, scored)
 
 
 def prediction_table(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -91,7 +90,7 @@ def holdout_error(scored: DataFrame) -> DataFrame:
 
 def _row_fingerprints(rows: DataFrame) -> DataFrame:
     """Per series: row count and an order-free sum of row hashes."""
-    cols = [c for c in rows.columns if c not in ("split",)]
+    cols = sorted(c for c in rows.columns if c != "split")
     return rows.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("_h"),
@@ -108,28 +107,20 @@ def changed_series(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataFrame, models_root: str,
-                    previous_predictions: DataFrame, params: ForestParams | None = None) -> DataFrame:
+def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataFrame | None, models_root: str,
+                    predictions_root: str, params: ForestParams | None = None) -> TrainedSeries:
     """Retrain and rescore only series whose prepared rows changed since the last run.
 
-    Other trainable series keep their stored model and previous predictions. Returns the
-    predictions of every trainable series: symbol, date, actual, predicted, split and
-    ``retrained``. Models of retrained series replace the stored ones.
+    Stored models and predictions of retrained series are replaced, all others keep their
+    files. Without previous rows every series is trained. The predictions are those of all
+    trainable series, with a column ``retrained``; ``forests`` holds the retrained ones.
     """
     rows = store_split_rows(spark, training_prepare(joined))
     status = training_status(joined, rows)
-    changed = {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
     trainable = ok_symbols(status)
+    changed = set(trainable) if previous_rows is None else {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
     retrain = [s for s in trainable if s in changed]
-    scores_root = new_work_dir(spark, "scores")
-    fitted = fit_per_series(rows, retrain, params, models_root=models_root, predictions_root=scores_root)
-    fresh = read_predictions(spark, rows, scores_root, fitted.models.keys()).select(
-        "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
-        F.lit(True).alias("retrained"),
-    )
-    kept_symbols = [s for s in trainable if s not in changed]
-    kept = previous_predictions.where(F.col("symbol").isin(kept_symbols)).select(
-        "symbol", "date", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), "split",
-        F.lit(False).alias("retrained"),
-    )
-    return fresh.unionByName(kept)
+    fitted = fit_per_series(rows, retrain, params, models_root=models_root, predictions_root=predictions_root)
+    status = status_with_fit_errors(spark, status, fitted.errors)
+    stored = read_predictions(spark, rows, predictions_root, [s for s in trainable if s not in fitted.errors])
+    return TrainedSeries(rows, status, fitted.forests, stored.withColumn("retrained", F.col("symbol").isin(retrain)))

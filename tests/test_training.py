@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.model.forest import ForestParams, load_models, predict_series, save_models
+from barcast.model.forest import ForestParams, read_predictions, score_with_stored
 from barcast.plans import modelling, training
 from barcast.schema import DERIVED_COLUMNS, JOINED_COLUMNS, JOINED_SCHEMA
 from barcast.session import new_work_dir
@@ -66,7 +66,7 @@ def test_forest_laws_and_failures(spark):
     rows = joined_rows("GOOD", 120) + joined_rows("ALSO", 60, label_shift=-3.0) + joined_rows("BAD", 40, inf_at=3)
     joined = joined_df(spark, rows)
     run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST)
-    assert set(run.models) == {"GOOD", "ALSO"}
+    assert set(run.forests) == {"GOOD", "ALSO"}
     status = {r["symbol"]: r["status"] for r in run.status.collect()}
     assert status == {"GOOD": "ok", "ALSO": "ok", "BAD": "failed"}
     scored = run.predictions.toPandas()
@@ -80,15 +80,37 @@ def test_forest_laws_and_failures(spark):
 
 
 def test_saved_models_score_identically(spark):
-    joined = joined_df(spark, joined_rows("GOOD", 80))
-    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST)
-    root = new_work_dir(spark, "models-test")
-    save_models(run.models, root)
-    save_models(run.models, root)
-    reloaded = predict_series(run.rows, load_models(root, run.models)).select("date", F.col("prediction").alias("p2"))
+    joined = joined_df(spark, joined_rows("a/b", 80))  # not a plain folder name
+    models, again = new_work_dir(spark, "models-test"), new_work_dir(spark, "rescored-test")
+    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST, models)
+    for _ in range(2):
+        score_with_stored(run.rows, run.forests, models, again)
+    reloaded = read_predictions(spark, run.rows, again, run.forests).select("date", F.col("prediction").alias("p2"))
     both = run.predictions.select("date", "prediction").join(reloaded, "date")
     assert both.count() == 80
     assert both.where(F.col("prediction") != F.col("p2")).count() == 0
+    forest = run.forests["a/b"]
+    assert forest.trees == 20 and len(forest.importances) == 21
+    assert min(forest.importances) >= 0 and math.isclose(sum(forest.importances), 1)
+
+
+def test_no_trainable_series(spark):
+    joined = joined_df(spark, joined_rows("SHORT", 1))
+    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST)
+    assert run.predictions.isEmpty() and not run.forests
+
+
+def test_only_changed_series_are_trained_again(spark):
+    models, scores = new_work_dir(spark, "models-test"), new_work_dir(spark, "scores-test")
+    joined = joined_df(spark, joined_rows("SAME", 40) + joined_rows("MORE", 40))
+    first = modelling.retrain_changed(spark, joined, None, models, scores, SMALL_FOREST)
+    before = {r["symbol"]: r["n"] for r in first.predictions.groupBy("symbol").agg(F.count("*").alias("n")).collect()}
+    assert before == {"SAME": 40, "MORE": 40}
+    joined = joined_df(spark, joined_rows("SAME", 40) + joined_rows("MORE", 50))
+    second = modelling.retrain_changed(spark, joined, first.rows, models, scores, SMALL_FOREST)
+    found = second.predictions.groupBy("symbol", "retrained").agg(F.count("*").alias("n")).collect()
+    assert {tuple(r) for r in found} == {("SAME", False, 40), ("MORE", True, 50)}
+    assert set(second.forests) == {"MORE"}
 
 
 def test_assemble_features_order(spark):
