@@ -36,7 +36,7 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(width, size).T).view(kind).reshape(-1)
 
 
-def store_blocks(docs: DataFrame, path: str, apart: str | None = None) -> DataFrame:
+def store_blocks(docs: DataFrame, path: str, apart: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write ``docs`` (with a ``text`` column) as blocks and return them.
 
     Columns: ``block``, ``apart``, ``text_bytes`` and ``docs``, the packed rows. Rows for which
@@ -64,7 +64,7 @@ def store_blocks(docs: DataFrame, path: str, apart: str | None = None) -> DataFr
                 if part.num_rows:
                     held[side].append(part)
                     size[side] += part.column("text").nbytes
-                if size[side] >= BLOCK_BYTES:
+                if size[side] >= block_bytes:
                     yield pack(number, side, held[side])
                     held[side], size[side], number = [], 0, number + 1
         for side in (False, True):

@@ -23,24 +23,39 @@ END = np.uint64(0x5851F42D4C957F2C)  # stands for the end of a text, and so for
 BUCKETS = 40  # context seen once, 2-3 times, 4-7 times, ...
 BINS_PER_OCTAVE = 16
 BINS = 80 * BINS_PER_OCTAVE
+BLOCK_BYTES = 8 << 20  # every word gives two keys, so blocks are smaller than for shingles
+TYPE, ASIDE = np.uint64(1), np.uint64(2)  # key bits: set for bigrams; set while counting texts not learned from
+END_KEY = END & ~(TYPE | ASIDE)
 
 
 def _keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Even keys of all words and ends, odd keys of the bigrams they close, tokens of each text."""
+    """Even keys of all words and ends, odd keys of the bigrams they close, tokens of each text.
+
+    The bit ``ASIDE`` is clear in all of them.
+    """
     words, counts = word_hashes(table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string()))
-    words = np.insert(words, np.cumsum(counts), END) & ~np.uint64(1)
-    before = np.concatenate([[END & ~np.uint64(1)], words[:-1]])  # a text begins behind an end
-    return words, mix(before * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1), counts + 1
+    words = np.insert(words, np.cumsum(counts), END) & ~(TYPE | ASIDE)
+    before = np.concatenate([[END_KEY], words[:-1]])  # a text begins behind an end
+    return words, mix(before * np.uint64(0x9E3779B97F4A7C15) + words) & ~ASIDE | TYPE, counts + 1
 
 
 def _block_counts(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys of a block, and how often texts to learn from and texts held back have them.
+
+    A block holds either only texts held back for the weights or none of them.
+    """
     words, pairs, sizes = _keys(table)
-    keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-    counts = []
-    for mark in ("learn", "tune"):
-        used = np.repeat(table.column(mark).to_numpy(), sizes)
-        counts.append(np.bincount(place[np.concatenate([used, used])], minlength=len(keys)))
-    return keys, counts
+    aside = np.repeat(np.where(table.column("learn").to_numpy(), np.uint64(0), ASIDE), sizes)
+    words |= aside
+    pairs |= aside
+    keys = np.concatenate([words, pairs])
+    del words, pairs, aside
+    keys.sort()
+    learned = keys & ASIDE == 0
+    keys &= ~ASIDE
+    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts = np.add.reduceat(learned, begin, dtype=np.int64)
+    return keys[begin], [counts, counts if table.column("tune")[0].as_py() else np.zeros_like(counts)]
 
 
 def _base(count: np.ndarray, tokens: int, types: int) -> np.ndarray:
@@ -78,7 +93,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(~held_out, F.lit(False)).alias("learn"))
     rows = rows.withColumn("tune", F.col("learn") & (F.pmod(F.xxhash64("doc_id", F.lit("tune")), F.lit(10)) == 0))
-    blocks = store_blocks(rows, f"{path}/blocks", apart="tune")
+    blocks = store_blocks(rows, f"{path}/blocks", apart="tune", block_bytes=BLOCK_BYTES)
     answers = ask_counts(blocks, _block_counts, 2, f"{path}/counts")
     sums = answers.where("sums is not null").select(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(3)]).first()
     types, tokens, tuned = sums
@@ -89,7 +104,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         all_, held = answers_of(answer, 2)
         kept = all_ - held
         word = kept[np.searchsorted(keys, words)]
-        context = np.concatenate([kept[np.searchsorted(keys, [END & ~np.uint64(1)])], word[:-1]])
+        context = np.concatenate([kept[np.searchsorted(keys, [END_KEY])], word[:-1]])
         pair = kept[np.searchsorted(keys, pairs)]
         seen = context > 0
         ratio = pair[seen] / context[seen] / _base(word[seen], tokens - tuned, types)
@@ -111,7 +126,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         keys = np.unique(np.concatenate([words, pairs]))
         count = answers_of(answer, 2)[0]
         word, pair = count[np.searchsorted(keys, words)], count[np.searchsorted(keys, pairs)]
-        context = np.concatenate([count[np.searchsorted(keys, [END & ~np.uint64(1)])], word[:-1]])
+        context = np.concatenate([count[np.searchsorted(keys, [END_KEY])], word[:-1]])
         base = _base(word, tokens, types)
         trust = np.where(context > 0, weights[np.log2(np.maximum(context, 1)).astype(int)], 0.0)
         mixed = trust * pair / np.maximum(context, 1) + (1 - trust) * base
