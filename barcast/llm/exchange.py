@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.frames import rebatch
+
 BLOCK_BYTES = 16 << 20
 RANGE_KEYS = 3_000_000
 _ZSTD = pa.Codec("zstd", 1)
@@ -57,7 +59,7 @@ def store_blocks(docs: DataFrame, path: str, apart: str | None = None, block_byt
         number = TaskContext.get().partitionId() << 32
         held: dict[bool, list[pa.RecordBatch]] = {False: [], True: []}
         size = {False: 0, True: 0}
-        for batch in batches:
+        for batch in rebatch(batches, "text", block_bytes // 4):  # one incoming batch may exceed a block
             marks = batch.column(apart).fill_null(False) if apart else pa.array(np.zeros(batch.num_rows, bool))
             for side in (False, True):
                 part = batch.filter(marks if side else pc.invert(marks))
