@@ -22,7 +22,7 @@ import numpy as np
 BLOCK = 1 << 20
 MOST_LANES = 4096
 HEADER = struct.Struct("<4sIII")  # mark, ids, lanes, ids in the alphabet
-MARK = b"TID1"
+MARK = b"TID2"
 TOTAL = 1 << 30  # the whole of a distribution
 SLOTS = 1 << 18  # remembered order-2 contexts
 TRUST = 8  # levels of trust in a context's prediction
@@ -30,6 +30,16 @@ WORD = np.uint64(16)
 LOW_RANGE = np.uint64(1 << 48)
 
 
+# What one step tells about both context models, as a number: their levels of trust and
+# whether they were right. From it follow, for orders 1 and 2, whether a wrong guess is kept
+# and what to add to the entry.
+_OUTCOMES = np.arange(4 * TRUST * TRUST)
+_LEVELS = _OUTCOMES // 4 % TRUST, _OUTCOMES // 4 // TRUST
+_RIGHT = _OUTCOMES % 2 == 1, _OUTCOMES // 2 % 2 == 1
+_KEPT = [~r & (level > 1) for r, level in zip(_RIGHT, _LEVELS)]
+_ADDED = [np.where(r, np.minimum(level + 1, TRUST - 1), np.where(level > 1, level // 2 - level, 0)) for r, level in zip(_RIGHT, _LEVELS)]
+
+
 class Mixer:
     """The three models of one block, as encoder and decoder both keep them.
 
@@ -38,44 +48,47 @@ class Mixer:
 
     def __init__(self, alphabet: int, lanes: int):
         self.count = np.ones(alphabet, np.int64)
+        self.outcomes = np.zeros(len(_OUTCOMES), np.int64)
         self.entries = [np.zeros(alphabet, np.int64), np.zeros(SLOTS, np.int64)]
-        self.right = [np.ones(TRUST, np.int64), np.ones(TRUST, np.int64)]
-        self.tried = [np.full(TRUST, 4, np.int64), np.full(TRUST, 4, np.int64)]
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
+        self.recent: list[tuple[np.ndarray, np.ndarray]] = []  # ids and outcomes not yet counted
         self.step = 0
-        self._sum()
-
-    def _sum(self) -> None:
-        """Bounds of every id's share of order 0, scaled to 2**32 so that no step divides."""
+        self._learn()
+
+    def _learn(self) -> None:
+        """Count what is recent, then set the shares of all ids and of the context models."""
+        if self.recent:
+            ids, outcomes = (np.concatenate(x) for x in zip(*self.recent))
+            self.count += np.bincount(ids, minlength=len(self.count))
+            self.outcomes += np.bincount(outcomes, minlength=len(self.outcomes))
+            self.recent = []
         sums = np.concatenate([[0], np.cumsum(self.count)])
-        self.bounds = (sums << 32) // sums[-1]
+        self.bounds = (sums << 32) // sums[-1]  # of order 0, scaled so that no step divides
+        seen = self.outcomes.reshape(TRUST, TRUST, 2, 2)  # levels of orders 2 and 1, then whether they were right
+        # Order 1 is asked where order 2 is wrong. Neither gets less than 1/4096 or more than 15/16 of what is left.
+        two, one = (np.clip((n[:, 1] + 1 << 12) // (n.sum(1) + 4), 1, 3840) for n in (seen.sum((1, 3)), seen[:, :, 0].sum(0)))
+        second = (TOTAL >> 12) * two[:, None]
+        self.first = (second + ((TOTAL >> 12) * (4096 - two[:, None]) >> 12) * one).reshape(-1)
+        self.second = np.repeat(second, TRUST)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Guessed ids of orders 2 and 1, and the upper ends of their shares of TOTAL."""
         self.slot = (self.last * 40503 + self.before * 10007) & (SLOTS - 1)
-        one, two = self.entries[0].take(self.last), self.entries[1].take(self.slot)
-        self.levels, self.guesses = (one & (TRUST - 1), two & (TRUST - 1)), (one >> 3, two >> 3)
-        # Neither context model gets less than 1/4096 or more than 15/16 of what is left.
-        share = [np.clip((self.right[k] << 12) // self.tried[k], 1, 3840) for k in (0, 1)]
-        both = (TOTAL >> 12) * share[1][:, None] + ((TOTAL >> 12) * (4096 - share[1][:, None]) >> 12) * share[0]
-        first = both.reshape(-1).take(self.levels[1] * TRUST + self.levels[0])
-        return self.guesses[1], self.guesses[0], ((TOTAL >> 12) * share[1]).take(self.levels[1]), first
+        self.one, self.two = self.entries[0][self.last], self.entries[1][self.slot]
+        self.levels = (self.two & (TRUST - 1)) * TRUST + (self.one & (TRUST - 1))
+        return self.two >> 3, self.one >> 3, self.second[self.levels], self.first[self.levels]
 
     def update(self, ids: np.ndarray, is1: np.ndarray, is2: np.ndarray) -> None:
         """``is1`` and ``is2``: whether the guesses of orders 1 and 2 were right."""
-        for k, right in ((0, is1), (1, is2)):
-            level = self.levels[k]
-            seen = np.bincount(level * 2 + right, minlength=2 * TRUST).reshape(TRUST, 2)
-            self.tried[k] += seen.sum(1)
-            self.right[k] += seen[:, 1]
-            guess = np.where(right | (level > 1), self.guesses[k], ids)
-            level = np.where(right, np.minimum(level + 1, TRUST - 1), level >> 1)
-            self.entries[k][(self.last, self.slot)[k]] = guess * TRUST + level
-        self.count += np.bincount(ids, minlength=len(self.count))
+        outcome = self.levels * 4 + is2 * 2 + is1
+        fresh = ids * TRUST
+        self.entries[0][self.last] = np.where(_KEPT[0][outcome], self.one, fresh) + _ADDED[0][outcome]
+        self.entries[1][self.slot] = np.where(_KEPT[1][outcome], self.two, fresh) + _ADDED[1][outcome]
+        self.recent.append((ids, outcome))
         self.step += 1
         if self.step < 16 or self.step % 16 == 0:
-            self._sum()
+            self._learn()
         self.before, self.last = self.last, ids
 
 
@@ -104,20 +117,22 @@ def encode_block(ids: np.ndarray) -> bytes:
         guess2, guess1, second, first = mixer.predict()
         is1, is2 = guess1 == x, guess2 == x
         rest = TOTAL - first
-        begin = first + (rest * mixer.bounds.take(x) >> 32)
-        end = first + (rest * mixer.bounds.take(x + 1) >> 32)
-        begin = np.where(is2, 0, np.where(is1, second, begin))
-        end = np.where(is2, second, np.where(is1, first, end))
+        begin = first + (rest * mixer.bounds[x] >> 32)
+        end = first + (rest * mixer.bounds[x + 1] >> 32)
+        hit = np.flatnonzero(is1 | is2)
+        by2, inner = is2[hit], second[hit]
+        begin[hit] = np.where(by2, 0, inner)
+        end[hit] = np.where(by2, inner, first[hit])
         unit = span >> np.uint64(30)
         moved = low + unit * begin.view(np.uint64)
-        words[at[moved < low] - lanes] += 1
+        words[at[np.flatnonzero(moved < low)] - lanes] += 1
         low, span = moved, unit * (end - begin).view(np.uint64)
         while (small := np.flatnonzero(span < LOW_RANGE)).size:
-            bottom, place = low.take(small), at.take(small)
+            bottom, place = low[small], at[small]
             words[place] = bottom >> np.uint64(48)
             at[small] = place + lanes
             low[small] = bottom << WORD
-            span[small] = span.take(small) << WORD
+            span[small] = span[small] << WORD
         mixer.update(x, is1, is2)
     last = low + (LOW_RANGE - np.uint64(1))  # inside the final range, so its top word is enough
     words[at[last < low] - lanes] += 1
@@ -145,8 +160,8 @@ def decode_block(data: bytes) -> np.ndarray:
     value, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
 
     def pull(who: np.ndarray) -> None:
-        place = at.take(who)
-        value[who] = (value.take(who) << WORD) | body.take(place, mode="clip")
+        place = at[who]
+        value[who] = (value[who] << WORD) | body.take(place, mode="clip")
         at[who] = place + lanes
 
     for _ in range(4):
@@ -157,19 +172,20 @@ def decode_block(data: bytes) -> np.ndarray:
         guess2, guess1, second, first = mixer.predict()
         unit = span >> np.uint64(30)
         target = (value // unit).view(np.int64)
-        rest = TOTAL - first
-        # The largest id whose share begins at or before the target.
-        reach = ((np.maximum(target - first, 0) + 1 << 32) - 1) // rest
-        x = np.searchsorted(mixer.bounds, reach, "right") - 1
-        begin = first + (rest * mixer.bounds.take(x) >> 32)
-        end_ = first + (rest * mixer.bounds.take(x + 1) >> 32)
         by2 = target < second
-        by1 = ~by2 & (target < first)
-        x = np.where(by2, guess2, np.where(by1, guess1, x))
-        begin = np.where(by2, 0, np.where(by1, second, begin))
-        end_ = np.where(by2, second, np.where(by1, first, end_))
+        x = np.where(by2, guess2, guess1)
+        begin, end = np.where(by2, 0, second), np.where(by2, second, first)
+        miss = np.flatnonzero(target >= first)
+        outer = first[miss]
+        rest = TOTAL - outer
+        # The largest id whose share begins at or before the target.
+        reach = ((target[miss] - outer + 1 << 32) - 1).view(np.uint64) // rest.view(np.uint64)
+        found = np.searchsorted(mixer.bounds, reach.view(np.int64), "right") - 1
+        x[miss] = found
+        begin[miss] = outer + (rest * mixer.bounds[found] >> 32)
+        end[miss] = outer + (rest * mixer.bounds[found + 1] >> 32)
         value -= unit * begin.view(np.uint64)
-        span = unit * (end_ - begin).view(np.uint64)
+        span = unit * (end - begin).view(np.uint64)
         while (small := np.flatnonzero(span < LOW_RANGE)).size:
             pull(small)
             span[small] <<= WORD
