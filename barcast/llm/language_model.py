@@ -58,6 +58,22 @@ def _block_counts(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return keys[begin], [counts, counts if table.column("tune")[0].as_py() else np.zeros_like(counts)]
 
 
+def _spread(words: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of every word, of the word before it and of the bigram they form.
+
+    ``totals`` belong to the block's distinct keys in ascending order.
+    """
+    keys = np.concatenate([words, pairs])
+    order = np.argsort(keys)
+    keys = keys[order]
+    place = np.cumsum(np.concatenate([[False], keys[1:] != keys[:-1]]), dtype=np.int32)
+    count = np.empty(len(keys), np.int64)
+    count[order] = totals[place]
+    word = count[:len(words)]
+    end = word[np.argmax(words == END_KEY)]  # every text has an end
+    return word, np.concatenate([[end], word[:-1]]), count[len(words):]
+
+
 def _base(count: np.ndarray, tokens: int, types: int) -> np.ndarray:
     return (count + 0.5) / (tokens + 0.5 * (types + 1))
 
@@ -100,12 +116,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def observe(table: pa.Table, answer: pa.Table) -> pa.Table:
         words, pairs, _ = _keys(table)
-        keys = np.unique(np.concatenate([words, pairs]))
         all_, held = answers_of(answer, 2)
-        kept = all_ - held
-        word = kept[np.searchsorted(keys, words)]
-        context = np.concatenate([kept[np.searchsorted(keys, [END_KEY])], word[:-1]])
-        pair = kept[np.searchsorted(keys, pairs)]
+        word, context, pair = _spread(words, pairs, all_ - held)
         seen = context > 0
         ratio = pair[seen] / context[seen] / _base(word[seen], tokens - tuned, types)
         step = np.rint(np.log2(np.maximum(ratio, 1e-30)) * BINS_PER_OCTAVE).astype(int) + BINS // 2
@@ -123,10 +135,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(table: pa.Table, answer: pa.Table) -> pa.Table:
         words, pairs, sizes = _keys(table)
-        keys = np.unique(np.concatenate([words, pairs]))
-        count = answers_of(answer, 2)[0]
-        word, pair = count[np.searchsorted(keys, words)], count[np.searchsorted(keys, pairs)]
-        context = np.concatenate([count[np.searchsorted(keys, [END_KEY])], word[:-1]])
+        word, context, pair = _spread(words, pairs, answers_of(answer, 1)[0])
         base = _base(word, tokens, types)
         trust = np.where(context > 0, weights[np.log2(np.maximum(context, 1)).astype(int)], 0.0)
         mixed = trust * pair / np.maximum(context, 1) + (1 - trust) * base
