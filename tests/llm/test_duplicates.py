@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm import near_duplicates as nd
 from barcast.llm.components import connected_components
-from barcast.llm.neighbours import nearest_neighbours
+from barcast.llm.neighbours import nearest_neighbours, search
 from barcast.llm.subspaces import near_vectors
 
 
@@ -123,3 +123,13 @@ def test_neighbours_find_nearly_all(spark):
             hits, wanted = hits + len({r.vec_id for r in mine} & set(best)), wanted + len(best)
     assert hits >= 0.9 * wanted
     assert nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
+
+
+def test_search_walks_until_nothing_nearer_is_left(spark):
+    angle = np.arange(90) * 2 * np.pi / 90
+    circle = np.stack([np.cos(angle), np.sin(angle)], 1).astype(np.float32)
+    nodes = spark.createDataFrame([("", bytearray(v.tobytes()), k) for k, v in enumerate(circle)], "part string, vector binary, node long")
+    graph = spark.createDataFrame([("", k, (k + 1) % 90, 1.0) for k in range(90)], "part string, node long, near long, score double")
+    for k in (21, 41):  # ten and twenty links away on either side
+        found = search(graph, nodes, spark.createDataFrame([("", 45)], "part string, query long"), k).collect()
+        assert {r.node for r in found} == set(range(45 - k // 2, 46 + k // 2))
