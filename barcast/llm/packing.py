@@ -14,12 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barcast.llm.frames import rebatch, texts
+from barcast.llm.frames import rebatch
 from barcast.llm.tokens import load_tokenizer, with_end
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+DEALT = "packer int, turn long, place long, " + PIECES
 BATCH_BYTES = 4 << 20
+STRETCH = 1000  # pieces that may change places where the documents have an order
 
 
 class OpenSequences:
@@ -77,7 +80,7 @@ def cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                    open_bins: int = 4096, packers: int | None = None, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", order: tuple[str, str] | None = None) -> DataFrame:
     """One row for each piece of a document, with the sequence and offset it was given.
 
     Every document becomes its token ids and one ``end_id``; a null or empty text is a
@@ -86,10 +89,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     repeated rows are packed each for itself. Pieces are dealt by document to ``packers``
     tasks (a quarter of the shuffle partitions by default) that pack independently; only
     the small piece rows are shuffled, never texts or ids.
+
+    ``order`` names two whole-number columns that documents are sorted by. Each packer then gets a
+    stretch of that order, and ``sequence_id`` follows it: only within about ``STRETCH`` pieces
+    do long ones go first, and small ones may fill gaps of earlier sequences.
     """
     spark = docs.sparkSession
     packers = packers or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
 
+    if order:
+        turn, place = (F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in order)
+        shares = [k / packers for k in range(1, packers)]
+        bounds = docs.select(turn.alias("turn")).approxQuantile("turn", shares, 0.1 / packers) if shares else []
+    else:
+        turn, place = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(packers)), F.lit(0).cast("long")
+        bounds = list(range(1, packers))
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(tokenizer)
         for batch in rebatch(batches, "text", BATCH_BYTES):
@@ -98,24 +113,32 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
             begin = (np.cumsum(sizes) - sizes)[doc] + start
             raw = memoryview(flat.astype("<u4")).cast("B")
             sums = [zlib.crc32(raw[4 * b:4 * (b + n)]) for b, n in zip(begin.tolist(), length.tolist())]
+            packer = np.searchsorted(np.array(bounds, float), batch.column("turn").to_numpy(), "right")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start),
+                [pa.array(packer[doc], pa.int32()), *(batch.column(c).take(pa.array(doc)) for c in ("turn", "place", "doc_id")), pa.array(piece, pa.int32()), pa.array(start),
                  pa.array(length), pa.array(sums, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                names=["packer", "turn", "place", "doc_id", "piece", "start", "length", "ids_crc32"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        sequences = OpenSequences(capacity, open_bins)
-        base = TaskContext.get().partitionId() << 40
+        packer = sequences = None
         for batch in batches:
-            # Largest first within what has arrived, which leaves the small ones to fill gaps.
-            batch = batch.take(np.argsort(-batch.column("length").to_numpy(), kind="stable"))
-            numbers, offsets = sequences.place(batch.column("length").to_pylist())
-            placed = [pa.array(np.array(numbers, np.int64) + base), pa.array(offsets, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *placed],
-                                             names=[*batch.schema.names, "sequence_id", "offset"])
-
-    pieces = texts(docs, id_col, text_col).mapInArrow(tokenise, PIECES)
-    dealt = pieces.repartition(packers, "doc_id").sortWithinPartitions("doc_id", "piece", "ids_crc32")
+            of = batch.column("packer").to_numpy()
+            batch = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
+            begin = 0
+            while begin < len(of):
+                if of[begin] != packer:
+                    packer, sequences = of[begin], OpenSequences(capacity, open_bins)
+                end = int(np.searchsorted(of, packer, "right"))
+                part = batch.slice(begin, min(end - begin, STRETCH) if order else end - begin)
+                begin += part.num_rows
+                # Largest first within what has arrived, which leaves the small ones to fill gaps.
+                part = part.take(np.argsort(-part.column("length").to_numpy(), kind="stable"))
+                numbers, offsets = sequences.place(part.column("length").to_pylist())
+                placed = [pa.array(np.array(numbers, np.int64) + (int(packer) << 40)), pa.array(offsets, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *placed], names=[*part.schema.names, "sequence_id", "offset"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       turn.alias("turn"), place.alias("place"))
+    dealt = rows.mapInArrow(tokenise, DEALT).repartition(packers, "packer")
+    dealt = dealt.sortWithinPartitions("packer", "turn", "place", "doc_id", "piece", "ids_crc32")
     return dealt.mapInArrow(pack, PIECES + ", sequence_id long, offset long")

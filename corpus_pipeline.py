@@ -22,6 +22,7 @@ from barcast.session import new_work_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
 LEAST_QUALITY = 0.5
+MIX = ("mix_slot", "mix_place")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,17 +45,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Order the documents so that every stretch holds the sources by their weights."""
-    turn = "turn"
-    while turn in docs.columns:
-        turn += "_"
-    turns = mix_sources(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias(turn))
-    return docs.join(turns, "doc_id", "left").orderBy(turn).select(docs.columns)
+    """Order the documents so that every stretch holds the sources by their weights.
+
+    The columns ``mix_slot`` and ``mix_place`` keep that order for the next stage.
+    """
+    docs = docs.drop(*MIX)
+    turns = mix_sources(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_turn"))
+    turns = turns.select("doc_id", F.col("_turn.slot").alias(MIX[0]), F.col("_turn.place").alias(MIX[1]))
+    return docs.join(turns, "doc_id", "left").orderBy(*MIX).select(*docs.columns, *MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 1024 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Tokenise the documents and place them in sequences of 1024 tokens, in the order of the mix."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order=MIX)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barcast.llm import codec
 from barcast.llm.mixing import mix_sources, schedule, whole_parts
 from barcast.llm.packing import pack_documents
@@ -97,6 +98,18 @@ def test_mixing_keeps_every_row_and_the_weights(spark):
     assert abs(first["big"] - first[""]) <= 20
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    # Made-up texts: the small source has the largest ids, so in id order it would come last.
+    rows = [(k, "word other " * 300, "big" if k < 1800 else "small") for k in range(2400)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", source string")
+    path = new_work_dir(spark, "test-mix") + "/mixed"
+    corpus_pipeline.interleave_sources(spark, docs, "").write.parquet(path)
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), "").toPandas()
+    assert set(packed.doc_id) == set(range(2400))
+    first = packed.sort_values("sequence_id").doc_id.head(800)
+    assert 0.25 < (first >= 1800).mean() < 0.5  # by the square roots of 1800 and 600: 0.37
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", source string")
     path, _ = encoder("byte_bpe_50k.json")
