@@ -22,6 +22,7 @@ from barcast.llm.tokens import load_tokenizer, with_end
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 DEALT = "packer int, turn long, place long, " + PIECES
 BATCH_BYTES = 4 << 20
+FILLED = 1000  # each packer leaves about one sequence half empty
 STRETCH = 1000  # pieces that may change places where the documents have an order
 
 
@@ -87,15 +88,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     document of one token. Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id,
     offset``. An empty table gives no rows, other columns of ``docs`` are ignored, and
     repeated rows are packed each for itself. Pieces are dealt by document to ``packers``
-    tasks (a quarter of the shuffle partitions by default) that pack independently; only
+    packers that work independently (by default so many that each fills about ``FILLED`` sequences); only
     the small piece rows are shuffled, never texts or ids.
 
     ``order`` names two whole-number columns that documents are sorted by. Each packer then gets a
     stretch of that order, and ``sequence_id`` follows it: only within about ``STRETCH`` pieces
     do long ones go first, and small ones may fill gaps of earlier sequences.
     """
-    spark = docs.sparkSession
-    packers = packers or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+    if packers is None:
+        chars = docs.agg(F.sum(F.length(text_col).cast("long"))).first()[0] or 0
+        packers = max(1, chars // (4 * capacity * FILLED))  # a token has about four characters
 
     if order:
         turn, place = (F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in order)

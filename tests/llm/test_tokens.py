@@ -98,6 +98,12 @@ def test_mixing_keeps_every_row_and_the_weights(spark):
     assert abs(first["big"] - first[""]) <= 20
 
 
+def test_few_documents_share_one_sequence(spark):
+    path, _ = encoder("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(k, "word") for k in range(20)], SCHEMA).repartition(4)
+    assert pack_documents(docs, path).select("sequence_id").distinct().count() == 1
+
+
 def test_packed_sequences_follow_the_mix(spark):
     # Made-up texts: the small source has the largest ids, so in id order it would come last.
     rows = [(k, "word other " * 300, "big" if k < 1800 else "small") for k in range(2400)]
