@@ -16,7 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 4096
+PERIOD = 4096  # slots, at least
+SLOTS_OF_SOURCE = 8  # on average, at least
 BUCKET_ROWS = 2_000
 
 
@@ -72,7 +73,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     if weights is None:
         weights = {s: size_ ** 0.5 for s, (_, size_) in totals.items()}
     least = min(weights.values(), default=1.0)
-    parts = whole_parts({s: weights.get(s, least) for s in totals}, PERIOD) if totals else {}
+    period = max(PERIOD, SLOTS_OF_SOURCE * len(totals))
+    parts = whole_parts({s: weights.get(s, least) for s in totals}, period) if totals else {}
     slots = docs.sparkSession.createDataFrame(list(schedule(parts).items()) if parts else [], "source string, slots array<long>")
 
     buckets = max(1, max((n for n, _ in totals.values()), default=1) // BUCKET_ROWS)
@@ -83,9 +85,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     within = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("begin", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["source", "bucket"])
     placed = placed.withColumn("begin", F.col("begin") + F.col("start")).withColumn("block", F.floor(F.col("begin") / F.lit(block_size)))
-    # The schedule has PERIOD slots in all, so it is safe to send to every task.
+    # The schedule has a few slots for each source, so it is safe to send to every task.
     turn = F.size("slots").cast("long")
     return placed.join(F.broadcast(slots), "source").select(
         "doc_id", "source", "block",
-        (F.floor(F.col("block") / turn) * PERIOD + F.element_at("slots", (F.pmod("block", turn) + 1).cast("int"))).alias("slot"),
+        (F.floor(F.col("block") / turn) * period + F.element_at("slots", (F.pmod("block", turn) + 1).cast("int"))).alias("slot"),
         (F.col("begin") - F.col("block") * block_size).alias("place"))

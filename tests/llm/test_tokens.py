@@ -104,6 +104,12 @@ def test_few_documents_share_one_sequence(spark):
     assert pack_documents(docs, path).select("sequence_id").distinct().count() == 1
 
 
+def test_mixing_takes_any_number_of_sources(spark):
+    docs = spark.createDataFrame([(k, "x", f"host{k}") for k in range(5000)], SCHEMA + ", source string")
+    found = mix_sources(docs).toPandas()
+    assert sorted(found.doc_id) == list(range(5000)) and found.slot.is_unique
+
+
 def test_packed_sequences_follow_the_mix(spark):
     # Made-up texts: the small source has the largest ids, so in id order it would come last.
     rows = [(k, "word other " * 300, "big" if k < 1800 else "small") for k in range(2400)]
