@@ -1,7 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
-The filter has one bit slice for each language: the word at a slot holds a bit for every
-language that put an n-gram there. The words at an n-gram's slots, combined with *and*,
+The filter has one bit slice for each language: the words at a slot, one for every 64
+languages, hold a bit for every language that put an n-gram there. The words at an n-gram's slots, combined with *and*,
 are at once the set of all languages that contain it. A text belongs to the language that
 contains most of its n-grams, after taking off the hits that the fill of each slice would
 give by chance.
@@ -60,19 +60,18 @@ def ngrams(values: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Language names and the filter's words, one bit for each language."""
+    """Language names and the filter's words: a row for every 64 languages, a column for each slot."""
 
     languages: list[str]
     words: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray) -> LanguageFilter:
-        if len(languages) > 64:
-            raise ValueError("a filter holds up to 64 languages")
         slots = 1 << max(12, int(8 * PROBES * len(grams) / max(1, len(languages))).bit_length())
-        words = np.zeros(slots, np.uint64)
+        words = np.zeros((-(-len(languages) // 64), slots), np.uint64)
+        row, bit = owners.astype(np.int64) // 64, owners.astype(np.uint64) % np.uint64(64)
         for slot in cls._slots(grams, slots):
-            np.bitwise_or.at(words, slot, np.uint64(1) << owners.astype(np.uint64))
+            np.bitwise_or.at(words, (row, slot), np.uint64(1) << bit)
         return cls(languages, words)
 
     @staticmethod
@@ -86,15 +85,18 @@ class LanguageFilter:
         total = np.bincount(owner, minlength=n)
         if not k:
             return [UNKNOWN] * n, np.zeros(n)
-        found = np.full(len(grams), np.iinfo(np.uint64).max)
-        for slot in self._slots(grams, len(self.words)):
-            found &= self.words[slot]
+        slots = self._slots(grams, self.words.shape[1])
         share = np.empty((k, n))
-        for bit in range(k):
-            slice_ = (self.words >> np.uint64(bit)) & np.uint64(1)
+        for language in range(k):
+            words, bit = self.words[language // 64], language % 64
+            if not bit:
+                found = np.full(len(grams), np.iinfo(np.uint64).max)
+                for slot in slots:
+                    found &= words[slot]
+            slice_ = (words >> np.uint64(bit)) & np.uint64(1)
             chance = float(slice_.mean()) ** PROBES
             hits = np.bincount(owner, (found >> np.uint64(bit)) & np.uint64(1), minlength=n)
-            share[bit] = (hits - chance * total) / (1 - chance) / np.maximum(total, 1) if chance < 1 else 0
+            share[language] = (hits - chance * total) / (1 - chance) / np.maximum(total, 1) if chance < 1 else 0
         best = share.argmax(0)
         names = [self.languages[b] if t else UNKNOWN for b, t in zip(best, total)]
         return names, np.where(total > 0, np.clip(share[best, np.arange(n)], 0, 1), 0.0)

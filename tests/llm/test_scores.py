@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm.language import language_column, learn_languages
+from barcast.llm.language import LanguageFilter, language_column, learn_languages, ngrams
 from barcast.llm.language_model import score_texts
 from barcast.llm.quality import learn_quality, score_column
 from barcast.llm.toxicity import learn_toxicity, toxicity_column
@@ -90,3 +90,10 @@ def test_language_model_is_a_distribution(spark):
                                                                          "doc_id long, text string"), F.col("doc_id") >= 1000).collect()}
     assert all(math.isfinite(x) and x < 0 for x in [*score.values(), *ends.values()])
     assert score[1002] > score[1001]  # "b" follows "a" in the texts, "a" never does
+
+
+def test_more_than_64_languages():
+    # Made-up languages: each has ten letters of its own.
+    texts = ["".join(chr(0x4E00 + 10 * k + i) for i in range(10)) for k in range(150)]
+    names = [f"l{k:03}" for k in range(150)]
+    assert LanguageFilter.build(names, *ngrams(texts)).identify(texts)[0] == names
