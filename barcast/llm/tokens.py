@@ -10,16 +10,55 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+from tokenizers import Tokenizer
 
 # The Unicode white-space characters as the tokenizers' own patterns see them.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_EDGE = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
+STRETCH = 2 << 20  # characters of which the pieces are held at a time
 # Distinct pieces after which a Python worker starts its memory afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+# A word of its own for vocabularies that drop white space; parts pieces encoded together.
+MARK = "\n\x01\n"
+TOGETHER = 1000
+
+
+def read_tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
+
+
+def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
+    """Cut a text into stretches of about ``most`` characters, no piece of which is cut."""
+    begin = 0
+    while len(text) - begin > most and (edge := _EDGE.search(text, begin + most)):
+        yield text[begin:edge.start()]
+        begin = edge.start()
+    yield text[begin:]
+
+
+def pieces_of(texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The pieces of all texts, by stretches: the number of the text and its next pieces.
+
+    So many stretches come together as ``STRETCH`` allows, and one at least.
+    """
+    numbers, found, held = [], [], 0
+    for number, text in enumerate(texts):
+        for part in stretches(text):
+            if numbers and held + len(part) > STRETCH:
+                yield numbers, found
+                numbers, found, held = [], [], 0
+            numbers.append(number)
+            found.append(PIECE.findall(part))
+            held += len(part)
+    if numbers:
+        yield numbers, found
 
 
 class Numbers(dict):
@@ -34,16 +73,25 @@ class Numbers(dict):
         self.new.append(piece)
         return number
 
+    def look_up(self, pieces: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces one after another, and where each list of them ends."""
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(pieces)), np.int64, int(ends[-1]) if len(ends) else 0), ends
+
 
 class PieceTokenizer:
-    """Encodes texts to flat id arrays, remembering the ids of pieces it has seen."""
+    """Encodes texts to flat id arrays, remembering the ids of pieces it has seen.
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    The ids are those that the library gives with its default settings and without added tokens,
+    so a special token written out in a text becomes its own id.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str):
+        self.tokenizer = read_tokenizer(path)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = [m for m in (MARK, *special) if len(self._ids([m])[0]) == 1]
+        self.mark = marks[0] if marks else None
+        self.mark_id = self._ids([self.mark])[0][0] if marks else None
         self._forget()
 
     def _forget(self) -> None:
@@ -51,31 +99,44 @@ class PieceTokenizer:
         self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the number of ids of each piece. One call of the library costs as much as
+        many pieces, so they go together, parted by a mark that has an id of its own."""
+        if self.mark is None or any(self.mark.strip() in p for p in pieces):
+            ids = self._ids(pieces)
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.array(self._ids([self.mark.join([*pieces, ""])])[0], np.uint32)
+        at = flat == self.mark_id
+        return flat[~at], np.diff(np.flatnonzero(at), prepend=-1) - 1
+
     def _learn(self, pieces: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        found = [self._encode_pieces(pieces[k:k + TOGETHER]) for k in range(0, len(pieces), TOGETHER)]
+        size = np.concatenate([s for _, s in found])
         self.begin = np.concatenate([self.begin, len(self.pool) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
-        self.pool = np.concatenate([self.pool, flat])
+        self.pool = np.concatenate([self.pool, *(ids for ids, _ in found)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, and the number of ids of each text."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
-        found = [_PIECE.findall(t) for t in texts]
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(found)), np.int64, int(ends[-1]) if len(ends) else 0)
-        if self.numbers.new:
-            self._learn(self.numbers.new)
-            self.numbers.new = []
-        size = self.size[which]
-        before = np.concatenate([[0], np.cumsum(size)])
-        flat = self.pool[np.repeat(self.begin[which] - before[:-1], size) + np.arange(before[-1])]
-        return flat, np.diff(before[ends], prepend=0)
-
-
-@lru_cache(maxsize=2)
+        ids, sizes = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
+        for numbers, pieces in pieces_of(texts):
+            if len(self.numbers) > REMEMBERED:
+                self._forget()
+            which, ends = self.numbers.look_up(pieces)
+            if self.numbers.new:
+                self._learn(self.numbers.new)
+                self.numbers.new = []
+            size = self.size[which]
+            before = np.concatenate([[0], np.cumsum(size)])
+            ids.append(self.pool[np.repeat(self.begin[which] - before[:-1], size) + np.arange(before[-1])])
+            np.add.at(sizes, numbers, np.diff(before[ends], prepend=0))
+        return np.concatenate(ids), sizes
+
+
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> PieceTokenizer:
     """One tokenizer a Python worker; its memory lasts over the tasks the worker runs."""
     return PieceTokenizer(path)

@@ -26,7 +26,6 @@ SCHEMA = "doc_id long, text string"
 def encoder(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     return path, lambda text: np.array(plain.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
 
 
