@@ -16,8 +16,10 @@ from barcast.llm.neighbours import nearest_neighbours
 from barcast.llm.packing import pack_documents
 from barcast.llm.quality import learn_quality, score_column
 from barcast.llm.subspaces import near_vectors
+from barcast.llm.token_counts import count_tokens
 from barcast.llm.token_store import read_tokens, write_tokens
 from barcast.llm.toxicity import learn_toxicity, toxicity_column
+from barcast.llm.whitening import whiten
 from barcast.session import new_work_dir
 
 
@@ -96,3 +98,15 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document and mark those that exceed a context of 2048."""
+    return count_tokens(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all, each with unit variance."""
+    whitened = whiten(_table(spark, folder, "embeddings"))
+    # Beyond some hundred million vectors a deviation may exceed a long; it is null then.
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))

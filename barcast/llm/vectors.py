@@ -36,3 +36,23 @@ def usable(df: DataFrame, id_col: str, vector_col: str, group_col: str | None =
 
     rows = rows.where(good & F.col("vec_id").isNotNull() & F.col("part").isNotNull())
     return rows.withColumn("part", F.concat_ws(":", F.size("vector"), "part")).mapInArrow(pack, "vec_id long, part string, vector binary")
+
+
+def quantised(df: DataFrame, vector_col: str, scale: int) -> tuple[DataFrame, int]:
+    """``df`` with ``x`` in place of the vector, and how many entries each ``x`` has.
+
+    Every component ``c`` becomes the whole number ``floor(scale*c)``; shorter vectors go on with
+    zeros. Rows whose vector is null or holds a null or non-finite component are left out.
+    """
+    vector = F.col(vector_col).cast("array<double>")
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    good = df.where(finite)
+    dimensions = good.agg(F.max(F.size(vector_col))).first()[0] or 0
+    x = F.transform(vector, lambda c: F.floor(c * scale))
+    padded = F.concat(x, F.array_repeat(F.lit(0).cast("long"), F.lit(dimensions) - F.size(x)))
+    return good.withColumn("x", padded).drop(vector_col), dimensions
+
+
+def whole_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Rows of int64 from equally long lists."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(vectors), dimensions)
