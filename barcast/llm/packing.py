@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from barcast.llm.frames import rebatch
 from barcast.llm.tokens import load_tokenizer, with_end
+from barcast.session import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-DEALT = "packer int, turn long, place long, " + PIECES
 BATCH_BYTES = 4 << 20
 FILLED = 1000  # each packer leaves about one sequence half empty
 STRETCH = 1000  # pieces that may change places where the documents have an order
@@ -95,17 +95,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     stretch of that order, and ``sequence_id`` follows it: only within about ``STRETCH`` pieces
     do long ones go first, and small ones may fill gaps of earlier sequences.
     """
-    if packers is None:
-        chars = docs.agg(F.sum(F.length(text_col).cast("long"))).first()[0] or 0
-        packers = max(1, chars // (4 * capacity * FILLED))  # a token has about four characters
-
-    if order:
-        turn, place = (F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in order)
-        shares = [k / packers for k in range(1, packers)]
-        bounds = docs.select(turn.alias("turn")).approxQuantile("turn", shares, 0.1 / packers) if shares else []
-    else:
-        turn, place = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(packers)), F.lit(0).cast("long")
-        bounds = list(range(1, packers))
+    turn, place = (F.coalesce(F.col(c).cast("long"), F.lit(0)) if order else F.lit(0).cast("long") for c in order or ("", ""))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(tokenizer)
@@ -115,32 +105,32 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
             begin = (np.cumsum(sizes) - sizes)[doc] + start
             raw = memoryview(flat.astype("<u4")).cast("B")
             sums = [zlib.crc32(raw[4 * b:4 * (b + n)]) for b, n in zip(begin.tolist(), length.tolist())]
-            packer = np.searchsorted(np.array(bounds, float), batch.column("turn").to_numpy(), "right")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(packer[doc], pa.int32()), *(batch.column(c).take(pa.array(doc)) for c in ("turn", "place", "doc_id")), pa.array(piece, pa.int32()), pa.array(start),
+                [*(batch.column(c).take(pa.array(doc)) for c in ("turn", "place", "doc_id")), pa.array(piece, pa.int32()), pa.array(start),
                  pa.array(length), pa.array(sums, pa.int64())],
-                names=["packer", "turn", "place", "doc_id", "piece", "start", "length", "ids_crc32"])
+                names=["turn", "place", "doc_id", "piece", "start", "length", "ids_crc32"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = sequences = None
+        from pyspark import TaskContext
+
+        first, sequences = TaskContext.get().partitionId() << 40, OpenSequences(capacity, open_bins)
         for batch in batches:
-            of = batch.column("packer").to_numpy()
             batch = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-            begin = 0
-            while begin < len(of):
-                if of[begin] != packer:
-                    packer, sequences = of[begin], OpenSequences(capacity, open_bins)
-                end = int(np.searchsorted(of, packer, "right"))
-                part = batch.slice(begin, min(end - begin, STRETCH) if order else end - begin)
-                begin += part.num_rows
+            size = STRETCH if order else max(1, batch.num_rows)
+            for begin in range(0, batch.num_rows, size):
+                part = batch.slice(begin, size)
                 # Largest first within what has arrived, which leaves the small ones to fill gaps.
                 part = part.take(np.argsort(-part.column("length").to_numpy(), kind="stable"))
                 numbers, offsets = sequences.place(part.column("length").to_pylist())
-                placed = [pa.array(np.array(numbers, np.int64) + (int(packer) << 40)), pa.array(offsets, pa.int64())]
+                placed = [pa.array(np.array(numbers, np.int64) + first), pa.array(offsets, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *placed], names=[*part.schema.names, "sequence_id", "offset"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        turn.alias("turn"), place.alias("place"))
-    dealt = rows.mapInArrow(tokenise, DEALT).repartition(packers, "packer")
-    dealt = dealt.sortWithinPartitions("packer", "turn", "place", "doc_id", "piece", "ids_crc32")
+    # Texts are read once: the small rows of their pieces tell how many packers there should be.
+    pieces = cut_lineage(rows.mapInArrow(tokenise, "turn long, place long, " + PIECES))
+    if packers is None:
+        packers = max(1, (pieces.agg(F.sum("length")).first()[0] or 0) // (capacity * FILLED))
+    dealt = pieces.repartitionByRange(packers, "turn", "place") if order else pieces.repartition(packers, "doc_id")
+    dealt = dealt.sortWithinPartitions("turn", "place", "doc_id", "piece", "ids_crc32")
     return dealt.mapInArrow(pack, PIECES + ", sequence_id long, offset long")
