@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The Unicode white-space characters, as tokenizers see them.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_EDGE = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
+STRETCH = 2 << 20  # characters of text that are worked on at a time
+
 
 def texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns an operator works on, as ``doc_id`` and ``text``; a null text is empty."""
@@ -49,3 +55,30 @@ def with_sampled_labels(docs: DataFrame, labels: DataFrame, marks: list[str], pe
     """
     chosen = bounded_sample(labels.select("doc_id", *marks).dropna().withColumn("_group", F.concat_ws(",", *marks)), "doc_id", "_group", per_group)
     return docs.join(F.broadcast(chosen.drop("_group")), "doc_id")
+
+
+def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
+    """Cut a text into stretches of about ``most`` characters, no word of which is cut."""
+    begin = 0
+    while len(text) - begin > most and (edge := _EDGE.search(text, begin + most)):
+        yield text[begin:edge.start()]
+        begin = edge.start()
+    yield text[begin:]
+
+
+def stretches_of(texts: list[str], most: int = STRETCH) -> Iterator[tuple[list[int], list[str]]]:
+    """All texts in groups of about ``most`` characters, longer texts in several stretches.
+
+    Each group comes as the numbers of the texts and their next stretches.
+    """
+    numbers, parts, held = [], [], 0
+    for number, text in enumerate(texts):
+        for part in stretches(text, most):
+            if numbers and held + len(part) > most:
+                yield numbers, parts
+                numbers, parts, held = [], [], 0
+            numbers.append(number)
+            parts.append(part)
+            held += len(part)
+    if numbers:
+        yield numbers, parts

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import bounded_sample, rebatch
+from barcast.llm.frames import bounded_sample, rebatch, stretches_of
 from barcast.llm.words import mix
 
 UNKNOWN = "und"
 SIZES = (3, 4)  # letters of an n-gram, a word's edge counting as one
 PROBES = 2
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18  # an n-gram takes many times the memory of a character
 
 
 @lru_cache(maxsize=1)
@@ -65,6 +65,12 @@ class LanguageFilter:
     languages: list[str]
     words: np.ndarray
 
+    @cached_property
+    def chance(self) -> np.ndarray:
+        """How often each language would seem to contain an n-gram that no language has."""
+        fill = [float(((self.words[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean()) for k in range(len(self.languages))]
+        return np.array(fill) ** PROBES
+
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray) -> LanguageFilter:
         slots = 1 << max(12, int(8 * PROBES * len(grams) / max(1, len(languages))).bit_length())
@@ -81,22 +87,23 @@ class LanguageFilter:
     def identify(self, values: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and share of n-grams it explains, for every text."""
         n, k = len(values), len(self.languages)
-        grams, owner = ngrams(values)
-        total = np.bincount(owner, minlength=n)
         if not k:
             return [UNKNOWN] * n, np.zeros(n)
-        slots = self._slots(grams, self.words.shape[1])
-        share = np.empty((k, n))
-        for language in range(k):
-            words, bit = self.words[language // 64], language % 64
-            if not bit:
-                found = np.full(len(grams), np.iinfo(np.uint64).max)
-                for slot in slots:
-                    found &= words[slot]
-            slice_ = (words >> np.uint64(bit)) & np.uint64(1)
-            chance = float(slice_.mean()) ** PROBES
-            hits = np.bincount(owner, (found >> np.uint64(bit)) & np.uint64(1), minlength=n)
-            share[language] = (hits - chance * total) / (1 - chance) / np.maximum(total, 1) if chance < 1 else 0
+        hits, total = np.zeros((k, n)), np.zeros(n)
+        for numbers, parts in stretches_of([v or "" for v in values], BATCH_BYTES):
+            grams, owner = ngrams(parts)
+            owner = np.array(numbers)[owner]
+            total += np.bincount(owner, minlength=n)
+            slots = self._slots(grams, self.words.shape[1])
+            for language in range(k):
+                words, bit = self.words[language // 64], language % 64
+                if not bit:
+                    found = np.full(len(grams), np.iinfo(np.uint64).max)
+                    for slot in slots:
+                        found &= words[slot]
+                hits[language] += np.bincount(owner, (found >> np.uint64(bit)) & np.uint64(1), minlength=n)
+        chance = self.chance[:, None]
+        share = np.where(chance < 1, (hits - chance * total) / np.maximum(1 - chance, 1e-9) / np.maximum(total, 1), 0)
         best = share.argmax(0)
         names = [self.languages[b] if t else UNKNOWN for b, t in zip(best, total)]
         return names, np.where(total > 0, np.clip(share[best, np.arange(n)], 0, 1), 0.0)
@@ -148,9 +155,7 @@ def language_column(model: LanguageFilter, text: Column) -> Column:
     @F.pandas_udf("language string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            size = max(1, len(batch) * BATCH_BYTES // max(1, int(batch.str.len().sum())))
-            parts = [model.identify(batch.iloc[k:k + size].tolist()) for k in range(0, len(batch), size)]
-            yield pd.DataFrame({"language": [x for names, _ in parts for x in names],
-                                "score": np.concatenate([s for _, s in parts]) if parts else []})
+            names, score = model.identify(batch.tolist())
+            yield pd.DataFrame({"language": names, "score": score})
 
     return identify(F.coalesce(text, F.lit("")))

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import rebatch
-from barcast.llm.tokens import MARK, REMEMBERED, Numbers, pieces_of, read_tokenizer
+from barcast.llm.frames import rebatch, stretches_of
+from barcast.llm.tokens import MARK, PIECE, REMEMBERED, Numbers, read_tokenizer
 
 BATCH_BYTES = 4 << 20
 NONE = np.iinfo(np.int32).max  # rank of a pair without a rule
@@ -149,10 +149,10 @@ class TokenCounter:
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of every text."""
         total = np.zeros(len(texts), np.int64)
-        for numbers, pieces in pieces_of(texts):
+        for numbers, parts in stretches_of(texts):
             if len(self.numbers) > REMEMBERED:
                 self.numbers, self.known = Numbers(), np.zeros(0, np.int64)
-            which, ends = self.numbers.look_up(pieces)
+            which, ends = self.numbers.look_up([PIECE.findall(part) for part in parts])
             if self.numbers.new:
                 self.known = np.concatenate([self.known, self._learn(self.numbers.new)])
                 self.numbers.new = []

@@ -10,18 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# The Unicode white-space characters as the tokenizers' own patterns see them.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_EDGE = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
-STRETCH = 2 << 20  # characters of which the pieces are held at a time
+from barcast.llm.frames import SPACE, stretches_of
+
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Distinct pieces after which a Python worker starts its memory afresh.
 REMEMBERED = 500_000
 # A word of its own for vocabularies that drop white space; parts pieces encoded together.
@@ -34,33 +31,6 @@ def read_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def stretches(text: str, most: int = STRETCH) -> Iterator[str]:
-    """Cut a text into stretches of about ``most`` characters, no piece of which is cut."""
-    begin = 0
-    while len(text) - begin > most and (edge := _EDGE.search(text, begin + most)):
-        yield text[begin:edge.start()]
-        begin = edge.start()
-    yield text[begin:]
-
-
-def pieces_of(texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
-    """The pieces of all texts, by stretches: the number of the text and its next pieces.
-
-    So many stretches come together as ``STRETCH`` allows, and one at least.
-    """
-    numbers, found, held = [], [], 0
-    for number, text in enumerate(texts):
-        for part in stretches(text):
-            if numbers and held + len(part) > STRETCH:
-                yield numbers, found
-                numbers, found, held = [], [], 0
-            numbers.append(number)
-            found.append(PIECE.findall(part))
-            held += len(part)
-    if numbers:
-        yield numbers, found
-
-
 class Numbers(dict):
     """Numbers pieces in the order in which they are first looked up."""
 
@@ -122,10 +92,10 @@ class PieceTokenizer:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, and the number of ids of each text."""
         ids, sizes = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
-        for numbers, pieces in pieces_of(texts):
+        for numbers, parts in stretches_of(texts):
             if len(self.numbers) > REMEMBERED:
                 self._forget()
-            which, ends = self.numbers.look_up(pieces)
+            which, ends = self.numbers.look_up([PIECE.findall(part) for part in parts])
             if self.numbers.new:
                 self._learn(self.numbers.new)
                 self.numbers.new = []

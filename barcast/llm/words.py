@@ -6,27 +6,35 @@ is a polynomial in its bytes: a running sum over the batch gives all of them at
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 1 << 64)
+LOW = 1 << 16
+SECTION = 1 << 20  # bytes of which 64-bit values are held beside the running sum
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i below 2**bits."""
-    found = []
-    for factor in (BASE, pow(BASE, -1, 1 << 64)):
-        factors = np.full(1 << bits, factor, np.uint64)
-        factors[0] = 1
-        found.append(np.cumprod(factors, dtype=np.uint64))
-    return found[0], found[1]
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    """``base**i`` and, below it, ``base**(LOW*i)`` modulo 2**64, for i below LOW."""
+    found = np.full((2, LOW), base, np.uint64)
+    found[1] = pow(base, LOW, 1 << 64)
+    found[:, 0] = 1
+    return np.cumprod(found, axis=1, dtype=np.uint64)
+
+
+def power(base: int, exponents: np.ndarray) -> np.ndarray:
+    """``base**exponents`` modulo 2**64, for exponents below LOW squared."""
+    low, high = _powers(base)
+    return low[exponents % LOW] * high[exponents // LOW]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,10 +69,13 @@ class Words:
         self.begin = np.flatnonzero(visible & edge)
         self.end = np.flatnonzero(visible[:-1] & (edge[1:] | ~visible[1:])) + 1
         self.ends = np.searchsorted(self.begin, self.text_ends)
-        lower = _LOWER[self.bytes_].astype(np.uint64) + np.uint64(1)
-        self._up, self._down = _powers(max(16, int(len(lower)).bit_length()))
-        self._sums = np.zeros(len(lower) + 1, np.uint64)
-        np.cumsum(lower * self._up[:len(lower)], out=self._sums[1:])
+        self._sums = np.zeros(len(self.bytes_) + 1, np.uint64)
+        low, high = _powers(BASE)
+        for k in range(0, len(self.bytes_), SECTION):
+            lower = _LOWER[self.bytes_[k:k + SECTION]].astype(np.uint64) + np.uint64(1)
+            lower *= np.multiply.outer(high[k // LOW:(k + SECTION) // LOW], low).ravel()[:len(lower)]
+            lower[0] += self._sums[k]
+            np.cumsum(lower, out=self._sums[k + 1:k + 1 + len(lower)])
 
     @property
     def counts(self) -> np.ndarray:
@@ -73,14 +84,35 @@ class Words:
     def hashes(self, longest: int | None = None) -> np.ndarray:
         """A hash of every word, or of its first ``longest`` bytes."""
         end = self.end if longest is None else np.minimum(self.end, self.begin + longest)
-        return mix((self._sums[end] - self._sums[self.begin]) * self._down[self.begin])
-
+        return mix((self._sums[end] - self._sums[self.begin]) * power(INVERSE, self.begin))
+
+
+def _sections(texts: pa.Array, most: int) -> Iterator[tuple[int, pa.Array]]:
+    """Texts of about ``most`` bytes together, and the number of the first; longer ones in parts cut at a space."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    begin, first = int(offsets[0]), 0
+    while begin < offsets[-1]:
+        last = int(np.searchsorted(offsets, begin + most, "right")) - 1  # whole texts up to here
+        end = int(offsets[last])
+        if last <= first:
+            last, limit = first + 1, int(offsets[first + 1])
+            end = begin + most
+            while end < limit and not _IS_SPACE[raw[end]]:
+                end += 1
+            end = min(end, limit)
+        cut = np.clip(offsets[first:last + 1], begin, end)
+        yield first, pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(cut.tobytes()), data)
+        begin, first = end, last if end == offsets[last] else last - 1
 
 
 def word_hashes(texts: pa.Array, batch_bytes: int = 2 << 20) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and the number of words of each text."""
-    size = max(1, len(texts) * batch_bytes // max(1, texts.nbytes))
-    found = [(w.hashes(), w.counts) for w in (Words(texts.slice(k, size)) for k in range(0, len(texts), size))]
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate([h for h, _ in found]), np.concatenate([c for _, c in found])
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for first, part in _sections(texts, batch_bytes) if len(texts) else ():
+        words = Words(part)
+        hashes.append(words.hashes())
+        counts[first:first + len(part)] += words.counts
+    return np.concatenate(hashes), counts

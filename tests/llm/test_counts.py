@@ -45,7 +45,7 @@ def test_any_text_has_the_count_of_the_library(name, texts):
 
 
 def test_a_text_longer_than_a_stretch_is_counted_whole(monkeypatch):
-    monkeypatch.setattr("barcast.llm.tokens.stretches.__defaults__", (50,))
+    monkeypatch.setattr("barcast.llm.frames.stretches_of.__defaults__", (50,))
     text = "some words, 12 of them\n\n and  more " * 40
     assert TokenCounter(path_of(FILES[0])).count([text, text]).tolist() == [len(i) for i in plain_ids(path_of(FILES[0]), [text, text])]
 
