@@ -17,11 +17,11 @@ from barcast.functions import bar_range as bar_range_col
 from barcast.functions import coerce_timestamp as coerce_timestamp_col
 from barcast.functions import ieee_divide as ieee_divide_col
 from barcast.functions import pivot_point, resistance1, resistance2, row_mean as row_mean_col, support1, support2
-from barcast.model.forest import ForestParams, read_predictions, rmse_by_symbol, score_with_stored
+from barcast.model.forests import ForestParams, feature_importance, rmse_by_symbol, score
 from barcast.operators import cleaning, indicators, joins, ordering, reports, sketches
 from barcast.operators.dedup import dedup_bars as dedup
 from barcast.plans import joined as joined_plan
-from barcast.plans import daily, listing, modelling, technical, training
+from barcast.plans import daily, forecasting, listing, modelling, technical, training
 from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, OHLC, TECHNICAL_SCHEMA
 from barcast.session import cut_lineage, new_work_dir
 from barcast.sources import landing
@@ -310,12 +310,8 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one 100-tree forest per trainable series; report its size and training error."""
     run = _trained(spark, folder)
     train_err = rmse_by_symbol(run.predictions.where(F.col("split") == "train"))
-    sizes = spark.createDataFrame(
-        [(s, f.trees, len(f.importances)) for s, f in sorted(run.forests.items())],
-        "symbol string, num_trees int, num_features int",
-    )
-    return sizes.join(train_err, "symbol").select(
-        "symbol", "num_trees", "num_features", F.col("rows").cast("long").alias("train_rows"),
+    return run.forests.join(train_err.drop("rows"), "symbol").select(
+        "symbol", F.size("trees").alias("num_trees"), F.lit(len(FEATURE_COLUMNS)).alias("num_features"), F.col("rows").alias("train_rows"),
         F.col("rmse").alias("train_rmse"),
     )
 
@@ -330,9 +326,7 @@ def save_models(spark: SparkSession, folder: str) -> DataFrame:
     """Store one model per series, reload it, and score with both copies."""
     root = new_work_dir(spark, "models")
     run = _trained(spark, folder, root)
-    again_root = new_work_dir(spark, "rescored")
-    score_with_stored(run.rows, run.forests, root, again_root)
-    reloaded = read_predictions(spark, run.rows, again_root, run.forests)
+    reloaded = score(run.rows, modelling.read_forests(spark, root))
     saved = run.predictions.select("symbol", "date", F.col("prediction").alias("prediction_saved"))
     again = reloaded.select("symbol", "date", F.col("prediction").alias("prediction_reloaded"))
     return saved.join(again, ["symbol", "date"])
@@ -342,17 +336,13 @@ def train_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every joined series with the tree count of its stored model."""
     root = new_work_dir(spark, "models")
     run = _trained(spark, folder, root)
-    trees = spark.createDataFrame(
-        [(s, f.trees) for s, f in sorted(run.forests.items())], "symbol string, trees int"
-    )
+    trees = modelling.read_forests(spark, root).select("symbol", F.size("trees").alias("trees"))
     return run.status.join(trees, "symbol", "left").select("symbol", "status", "n_train", "n_test", "trees")
 
 
 def feature_importance_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each feature in what every series' forest explains of its label."""
-    forests = _trained(spark, folder).forests
-    shares = [(s, name, share) for s, f in sorted(forests.items()) for name, share in zip(FEATURE_COLUMNS, f.importances)]
-    return spark.createDataFrame(shares, "symbol string, feature string, importance double")
+    return feature_importance(_trained(spark, folder).forests)
 
 
 def holdout_error_per_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,3 +435,19 @@ def daily_refresh_run(spark: SparkSession, folder: str, root: str | None = None)
         "symbol", "status", "n_train", "n_test", F.coalesce("predictions", F.lit(0)).cast("long").alias("predictions")
     )
 
+
+def forecast_newest_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the daily chain and forecast the newest bars of every series, seven bars ahead."""
+    root = root or new_work_dir(spark, "daily")
+    daily.refresh(spark, root, Inputs(spark, folder))
+    return daily.forecast(spark, root)
+
+
+def backtest_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors on the newest rows of every series, by forests that knew only earlier prices."""
+    bars = cut_lineage(_landed(Inputs(spark, folder)))
+    own = cut_lineage(technical.technical_features(bars))
+    joined = joined_plan.joined_dataset(bars, own)
+    prepared = cut_lineage(training.prepare_training(joined))
+    trainable = training.training_status(joined, prepared).where("status = 'ok'").select("symbol")
+    return forecasting.backtest_by_date(prepared.join(trainable, "symbol", "left_semi"), own)

@@ -1,7 +1,7 @@
 """Training and scoring one forest per series, end to end.
 
-From prepared rows: split each series, fit the trainable ones concurrently, store one
-model per series (replacing the previous one), score every prepared row of each
+From prepared rows: split each series, grow the forests of all trainable ones in one run, store
+one model per series (replacing the previous one), score every prepared row of each
 fitted series (training rows included), and report every series' status.
 """
 
@@ -11,36 +11,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from barcast.model.forest import (
-    Forest,
-    ForestParams,
-    fit_per_series,
-    ok_symbols,
-    read_predictions,
-    status_with_fit_errors,
-)
+from barcast.model.forests import FOREST_SCHEMA, ForestParams, grow_forests, score
 from barcast.plans.training import prepare_training as training_prepare
 from barcast.plans.training import split_train_test, training_status
 from barcast.schema import LABEL
 from barcast.session import new_work_dir
-from barcast.sources.layers import write_series
+from barcast.sources.layers import replace_series, write_series
 
 
 @dataclass
 class TrainedSeries:
     rows: DataFrame
     status: DataFrame
-    forests: dict[str, Forest]
+    forests: DataFrame  # those grown in this run
     predictions: DataFrame
 
 
 def store_split_rows(spark: SparkSession, prepared: DataFrame) -> DataFrame:
     """Split the prepared rows and write them once, partitioned by series.
 
-    Every later step reads one series at a time (a fit, a scoring pass), so the filter
-    on ``symbol`` prunes to that series' folder instead of scanning all series. The
-    written table also cuts the lineage back to the landed bars.
+    The written table cuts the lineage back to the landed bars.
     """
     split = split_train_test(prepared)
     path = new_work_dir(spark, "training-rows")
@@ -48,23 +40,40 @@ def store_split_rows(spark: SparkSession, prepared: DataFrame) -> DataFrame:
     return spark.read.schema(split.schema).parquet(path).select(*split.columns)
 
 
+def read_forests(spark: SparkSession, root: str) -> DataFrame:
+    """The stored forest of every series."""
+    return spark.read.schema(FOREST_SCHEMA).parquet(root)
+
+
+def read_predictions(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Stored scores of all series, in the columns of ``rows`` plus ``prediction``."""
+    schema = T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())])
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+
+
 def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
                     params: ForestParams | None = None, models_root: str | None = None,
                     predictions_root: str | None = None) -> TrainedSeries:
     """Split, fit, store and score every trainable series.
 
-    The split rows are stored once by series, so every fit and every scoring pass reads
-    only its own series' materialised rows instead of recomputing the joined layer.
     Without given folders, models and scores go to new ones.
     """
     rows = store_split_rows(spark, prepared)
     status = training_status(joined, rows)
-    models_root = models_root or new_work_dir(spark, "models")
-    predictions_root = predictions_root or new_work_dir(spark, "scores")
-    fitted = fit_per_series(rows, ok_symbols(status), params, models_root=models_root, predictions_root=predictions_root)
-    status = status_with_fit_errors(spark, status, fitted.errors)
-    scored = read_predictions(spark, rows, predictions_root, fitted.forests)
-    return TrainedSeries(rows, status, fitted.forests, scored)
+    trainable = rows.join(status.where("status = 'ok'").select("symbol"), "symbol", "left_semi")
+    return _train(spark, rows, status, trainable, params, models_root or new_work_dir(spark, "models"),
+                  predictions_root or new_work_dir(spark, "scores"))
+
+
+def _train(spark: SparkSession, rows: DataFrame, status: DataFrame, trainable: DataFrame, params: ForestParams | None,
+           models_root: str, predictions_root: str) -> TrainedSeries:
+    """Grow, store and apply the forests of the series in ``trainable``."""
+    forests = grow_forests(trainable.where("split = 'train'"), params)
+    replace_series(forests, models_root)
+    replace_series(score(trainable, forests), predictions_root)
+    ok = status.where("status = 'ok'").select("symbol")
+    predictions = read_predictions(spark, rows, predictions_root).join(ok, "symbol", "left_semi")
+    return TrainedSeries(rows, status, forests, predictions)
 
 
 def prediction_table(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -117,10 +126,10 @@ def retrain_changed(spark: SparkSession, joined: DataFrame, previous_rows: DataF
     """
     rows = store_split_rows(spark, training_prepare(joined))
     status = training_status(joined, rows)
-    trainable = ok_symbols(status)
-    changed = set(trainable) if previous_rows is None else {r["symbol"] for r in changed_series(previous_rows, rows).collect()}
-    retrain = [s for s in trainable if s in changed]
-    fitted = fit_per_series(rows, retrain, params, models_root=models_root, predictions_root=predictions_root)
-    status = status_with_fit_errors(spark, status, fitted.errors)
-    stored = read_predictions(spark, rows, predictions_root, [s for s in trainable if s not in fitted.errors])
-    return TrainedSeries(rows, status, fitted.forests, stored.withColumn("retrained", F.col("symbol").isin(retrain)))
+    trainable = rows.join(status.where("status = 'ok'").select("symbol"), "symbol", "left_semi")
+    if previous_rows is not None:
+        trainable = trainable.join(changed_series(previous_rows, rows), "symbol", "left_semi")
+    run = _train(spark, rows, status, trainable, params, models_root, predictions_root)
+    retrained = run.forests.select("symbol", F.lit(True).alias("_new"))
+    run.predictions = run.predictions.join(retrained, "symbol", "left").withColumn("retrained", F.col("_new").isNotNull()).drop("_new")
+    return run

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from barcast.operators.cleaning import drop_incomplete
 from barcast.operators.indicators import POS, numbered
 from barcast.schema import FEATURE_COLUMNS, JOINED_COLUMNS, LABEL
+from barcast.session import cut_lineage
 
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
+BUCKET_BITS = 12
 
 
 def prepare_training(joined: DataFrame) -> DataFrame:
@@ -58,15 +60,19 @@ def training_status(joined: DataFrame, prepared: DataFrame, test_fraction: float
 def split_train_test(prepared: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split``: exactly ceil(test_fraction * n) rows per symbol are ``test``.
 
-    The choice is a seeded shuffle: rows are ranked by a hash of (seed, symbol, date),
-    which is uniform, blind to date order and independent of partitioning. Prepared
-    rows hold one row per trading date, so each series' ranking is bounded in size.
+    The choice is a seeded shuffle: the rows with the lowest hashes of (seed, symbol, date), which
+    is uniform, blind to date order and independent of partitioning. Rows are counted by the
+    leading bits of their hash, so only those of one bucket are ever ranked, however long the series.
     """
-    w = Window.partitionBy("symbol")
-    rank = F.row_number().over(w.orderBy(F.xxhash64(F.lit(seed), "symbol", "date"), "date"))
-    n = F.count(F.lit(1)).over(w)
-    is_test = rank <= F.ceil(n * F.lit(test_fraction))
-    return prepared.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    rows = cut_lineage(prepared.withColumn("_hash", F.xxhash64(F.lit(seed), "symbol", "date")))  # read twice
+    rows = rows.withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS))
+    series = Window.partitionBy("symbol")
+    lower = F.coalesce(F.sum("_n").over(series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = rows.groupBy("symbol", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    left = counts.select("symbol", "_bucket", (F.ceil(F.sum("_n").over(series) * F.lit(test_fraction)) - lower).alias("_left"))
+    rank = F.row_number().over(Window.partitionBy("symbol", "_bucket").orderBy("_hash", "date"))
+    placed = rows.join(left, ["symbol", "_bucket"]).withColumn("split", F.when(rank <= F.col("_left"), F.lit("test")).otherwise(F.lit("train")))
+    return placed.select(*prepared.columns, "split")
 
 
 def assemble_features(prepared: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.model.forest import ForestParams, read_predictions, score_with_stored
+from barcast.model.forests import ForestParams, best_cuts, feature_importance, grow_forests, score
 from barcast.plans import modelling, training
 from barcast.schema import DERIVED_COLUMNS, JOINED_COLUMNS, JOINED_SCHEMA
 from barcast.session import new_work_dir
@@ -29,6 +31,10 @@ def joined_rows(symbol, n, label_shift=5.0, inf_at=None, start=dt.datetime(2023,
     return rows
 
 
+def symbols(forests):
+    return {r["symbol"] for r in forests.collect()}
+
+
 def joined_df(spark, rows):
     return spark.createDataFrame(rows, JOINED_SCHEMA)
 
@@ -66,7 +72,7 @@ def test_forest_laws_and_failures(spark):
     rows = joined_rows("GOOD", 120) + joined_rows("ALSO", 60, label_shift=-3.0) + joined_rows("BAD", 40, inf_at=3)
     joined = joined_df(spark, rows)
     run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST)
-    assert set(run.forests) == {"GOOD", "ALSO"}
+    assert symbols(run.forests) == {"GOOD", "ALSO"}
     status = {r["symbol"]: r["status"] for r in run.status.collect()}
     assert status == {"GOOD": "ok", "ALSO": "ok", "BAD": "failed"}
     scored = run.predictions.toPandas()
@@ -81,23 +87,24 @@ def test_forest_laws_and_failures(spark):
 
 def test_saved_models_score_identically(spark):
     joined = joined_df(spark, joined_rows("a/b", 80))  # not a plain folder name
-    models, again = new_work_dir(spark, "models-test"), new_work_dir(spark, "rescored-test")
-    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST, models)
-    for _ in range(2):
-        score_with_stored(run.rows, run.forests, models, again)
-    reloaded = read_predictions(spark, run.rows, again, run.forests).select("date", F.col("prediction").alias("p2"))
+    models = new_work_dir(spark, "models-test")
+    for _ in range(2):  # storing again replaces the forest
+        run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST, models)
+    stored = modelling.read_forests(spark, models)
+    reloaded = score(run.rows, stored).select("date", F.col("prediction").alias("p2"))
     both = run.predictions.select("date", "prediction").join(reloaded, "date")
     assert both.count() == 80
     assert both.where(F.col("prediction") != F.col("p2")).count() == 0
-    forest = run.forests["a/b"]
-    assert forest.trees == 20 and len(forest.importances) == 21
-    assert min(forest.importances) >= 0 and math.isclose(sum(forest.importances), 1)
+    forest = stored.collect()
+    assert [(f.symbol, len(f.trees)) for f in forest] == [("a/b", 20)]
+    importances = [r.importance for r in feature_importance(stored).collect()]
+    assert len(importances) == 21 and min(importances) >= 0 and math.isclose(sum(importances), 1)
 
 
 def test_no_trainable_series(spark):
     joined = joined_df(spark, joined_rows("SHORT", 1))
     run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST)
-    assert run.predictions.isEmpty() and not run.forests
+    assert run.predictions.isEmpty() and run.forests.isEmpty()
 
 
 def test_only_changed_series_are_trained_again(spark):
@@ -110,7 +117,7 @@ def test_only_changed_series_are_trained_again(spark):
     second = modelling.retrain_changed(spark, joined, first.rows, models, scores, SMALL_FOREST)
     found = second.predictions.groupBy("symbol", "retrained").agg(F.count("*").alias("n")).collect()
     assert {tuple(r) for r in found} == {("SAME", False, 40), ("MORE", True, 50)}
-    assert set(second.forests) == {"MORE"}
+    assert symbols(second.forests) == {"MORE"}
 
 
 def test_assemble_features_order(spark):
@@ -119,3 +126,39 @@ def test_assemble_features_order(spark):
     assert len(row["features"]) == 21
     assert row["label"] == row["features"][3] + 5.0
     assert DERIVED_COLUMNS[-1] == "target_n7d"
+
+
+def test_best_cut_matches_trying_all():
+    random = np.random.default_rng(4)
+    count = 300
+    rows = {"series": np.zeros(count, np.int64), "tree": random.integers(0, 3, count).astype(np.int32), "node": random.integers(4, 8, count).astype(np.int32),
+            "times": random.integers(1, 4, count).astype(np.int32), "label": random.integers(0, 1 << 30, count), "bins": random.integers(0, 6, (count, 4)).astype(np.int8)}
+    table = pa.table(rows | {"bins": pa.array(rows["bins"].tolist(), pa.list_(pa.int8()))})
+
+    def error(mask):
+        times, label = rows["times"][mask], rows["label"][mask].astype(float)
+        return (times * (label - np.average(label, weights=times)) ** 2).sum() if mask.any() else 0.0
+
+    found = best_cuts(table).to_pylist()
+    assert len(found) == 12
+    for node in found:
+        mine = (rows["tree"] == node["tree"]) & (rows["node"] == node["node"])
+        assert (node["n"], node["s"]) == (rows["times"][mine].sum(), (rows["times"] * rows["label"])[mine].sum())
+        drops = {(f, b): error(mine) - error(mine & (rows["bins"][:, f] <= b)) - error(mine & (rows["bins"][:, f] > b)) for f in range(4) for b in range(6)}
+        assert node["gain"] == pytest.approx(max(drops.values())) == pytest.approx(drops[node["feature"], node["bin"]])
+
+
+def test_forests_depend_neither_on_partitions_nor_on_other_series(spark):
+    rows = training.prepare_training(joined_df(spark, joined_rows("A", 60) + joined_rows("B", 2) + joined_rows("C", 50, label_shift=-9.0)))
+    together = {r.symbol: r for r in grow_forests(rows.repartition(7), SMALL_FOREST).collect()}
+    alone = grow_forests(rows.where("symbol = 'A'").coalesce(1), SMALL_FOREST).collect()
+    assert alone == [together["A"]]
+    assert {s: (r.rows, len(r.trees)) for s, r in together.items()} == {"A": (60, 20), "B": (2, 20), "C": (50, 20)}
+
+
+def test_single_row_and_equal_labels_are_predicted_as_they_are(spark):
+    flat = [(*r[:-1], 7.0) for r in joined_rows("FLAT", 30)]
+    rows = joined_df(spark, joined_rows("ONE", 1) + flat)
+    scored = score(rows, grow_forests(rows, SMALL_FOREST)).collect()
+    assert len(scored) == 31 and all(r.prediction == r.target_n7d for r in scored)
+    assert {r.importance for r in feature_importance(grow_forests(rows, SMALL_FOREST)).collect()} == {0.0}
