@@ -26,7 +26,7 @@ from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, O
 from barcast.session import cut_lineage, new_work_dir
 from barcast.sources import landing
 from barcast.sources.layers import read_layer, replace_series, scan_series as scan_layer, write_series
-from barcast.sources.tables import Inputs
+from barcast.sources.tables import Inputs, table_path
 
 # Parameters of the jobs below, as a data team would run them.
 LATEST_LIMIT = 5
@@ -219,9 +219,9 @@ def join_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_shadowed(spark: SparkSession, folder: str) -> DataFrame:
     """The columns left after dropping the bars' columns shadowed by published ones."""
-    i = Inputs(spark, folder)
-    archive = i.technical_archive
-    joined = joins.join_features(_clean(i), archive)
+    # The columns that the stored file has, whatever a published layer should have.
+    archive = spark.read.parquet(table_path(folder, "technical_archive"))
+    joined = joins.join_features(_clean(Inputs(spark, folder)), archive)
     kept = joins.drop_shadowed(joined, archive.columns).drop("ingest_seq_b").columns
     return spark.createDataFrame([(n + 1, c) for n, c in enumerate(kept)], "pos int, column_name string")
 

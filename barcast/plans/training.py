@@ -75,6 +75,22 @@ def split_train_test(prepared: DataFrame, test_fraction: float = TEST_FRACTION,
     return placed.select(*prepared.columns, "split")
 
 
+def split_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``symbol, date, split_before, split_after`` of rows that are test rows in at least one of two splits.
+
+    A side without the row has null.
+    """
+    sides = [side.select("symbol", "date", F.col("split").alias(f"split_{name}")) for name, side in (("before", before), ("after", after))]
+    return sides[0].join(sides[1], ["symbol", "date"], "full").where("split_before = 'test' or split_after = 'test'")
+
+
+def split_change_counts(changes: DataFrame) -> DataFrame:
+    """Per series: how many test rows were kept, lost and gained from one split to the next."""
+    before, after = (F.coalesce(F.col(f"split_{name}") == "test", F.lit(False)) for name in ("before", "after"))
+    return changes.groupBy("symbol").agg(F.count_if(before & after).alias("kept"), F.count_if(before & ~after).alias("lost"),
+                                         F.count_if(~before & after).alias("gained"))
+
+
 def assemble_features(prepared: DataFrame) -> DataFrame:
     """``features``: the 21 feature values in column order (infinities kept); ``label``."""
     return prepared.select(

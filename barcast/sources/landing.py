@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from barcast.functions import coerce_timestamp, nan_to_null
 from barcast.operators.dedup import dedup_bars
 from barcast.schema import BAR_COLUMNS, BARS_SCHEMA, PRICE_COLUMNS, QUOTE_BATCH_SCHEMA, SEQ_SHIFT
-from barcast.session import cut_lineage
 
 
 def ok_batches(fetch_manifest: DataFrame) -> DataFrame:
@@ -129,15 +128,19 @@ def land_new_batches(spark: SparkSession, path: str, quote_batches: DataFrame,
     are added. A second run appends nothing. A ticker that becomes tracked later lands then.
     """
     waiting = quote_batches.join(finished_batches(spark, path), "batch_id", "left_anti")
-    batches = cut_lineage(route_tickers(waiting, fetch_manifest, watchlist).select("batch_id").distinct())
-    landed = land_bars(waiting.join(batches, "batch_id", "left_semi"), fetch_manifest, watchlist)
-    first = batches.agg(F.min("batch_id")).first()[0]
-    if first is not None and table_exists(spark, path):
+    landed = land_bars(waiting, fetch_manifest, watchlist)
+    first = 0
+    if table_exists(spark, path):
+        first = route_tickers(waiting, fetch_manifest, watchlist).agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
         # Arrival stamps grow with the batch, so files of earlier batches are skipped.
         stored = read_bars(spark, path).where(F.col("ingest_seq") >= first << SEQ_SHIFT)
         landed = landed.join(stored.select("symbol", "ingest_seq"), ["symbol", "ingest_seq"], "left_anti")
     append_bars(landed, path)
-    batches.write.mode("append").parquet(f"{path.rstrip('/')}_finished")
+    # Every waiting batch with stored rows is complete now; of both tables this reads one column.
+    stored = read_bars(spark, path).where(F.col("ingest_seq") >= first << SEQ_SHIFT).select(batch_of().alias("batch_id")).distinct()
+    stored.join(waiting.select("batch_id"), "batch_id", "left_semi").write.mode("append").parquet(f"{path.rstrip('/')}_finished")
 
 
 def merge_new_bars(spark: SparkSession, path: str, landed: DataFrame) -> None:

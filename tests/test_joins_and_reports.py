@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from barcast import jobs
 from barcast.operators import joins, ordering, reports
 from barcast.plans.joined import joined_dataset
 from barcast.schema import BARS_SCHEMA, DERIVED_COLUMNS, JOINED_COLUMNS, TECHNICAL_SCHEMA
+from barcast.session import new_work_dir
 
 D1, D2, D3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
 
@@ -102,3 +104,13 @@ def test_listing_of_one_date_sent_thousands_of_times(spark):
     rows = database_listing({"bars": bars}).orderBy("pos").collect()
     assert [r["pos"] for r in rows] == list(range(1, copies + 4))
     assert [int(r["open"]) for r in rows] == [copies, *range(copies), copies + 1, copies + 2]
+
+
+def test_remaining_columns_follow_the_stored_file(spark, sf0001):
+    folder = new_work_dir(spark, "changed-archive")
+    for name in ("quote_batches", "fetch_manifest", "watchlist"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    archive = spark.read.parquet(f"{sf0001}/technical_archive.parquet")
+    archive.drop("change", "volume").withColumn("spread", F.lit(1.0)).write.parquet(f"{folder}/technical_archive.parquet")
+    before, after = ([r["column_name"] for r in jobs.drop_shadowed(spark, f).orderBy("pos").collect()] for f in (sf0001, folder))
+    assert set(before) - set(after) == {"change", "volume_b"} and set(after) - set(before) == {"spread", "volume"}

@@ -162,3 +162,12 @@ def test_single_row_and_equal_labels_are_predicted_as_they_are(spark):
     scored = score(rows, grow_forests(rows, SMALL_FOREST)).collect()
     assert len(scored) == 31 and all(r.prediction == r.target_n7d for r in scored)
     assert {r.importance for r in feature_importance(grow_forests(rows, SMALL_FOREST)).collect()} == {0.0}
+
+
+def test_changes_of_the_test_set_are_counted(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = lambda *splits: spark.createDataFrame([("A", day + dt.timedelta(k), s) for k, s in enumerate(splits)], "symbol string, date timestamp_ntz, split string")
+    changes = training.split_changes(rows("test", "train", "test", "train"), rows("test", "test", "train", "train", "test"))
+    assert sorted((r.date.day, r.split_before, r.split_after) for r in changes.collect()) == [
+        (1, "test", "test"), (2, "train", "test"), (3, "test", "train"), (5, None, "test")]
+    assert training.split_change_counts(changes).collect() == [("A", 1, 1, 2)]
