@@ -51,7 +51,7 @@ def _prepared(inputs: Inputs) -> DataFrame:
 
 
 def _stored_bars(spark: SparkSession, inputs: Inputs) -> str:
-    path = new_work_dir(spark, "bars")
+    path = new_work_dir(spark, "bars") + "/table"  # not there yet, so nothing is looked up in it
     landing.land_new_batches(spark, path, inputs.quote_batches, inputs.fetch_manifest, inputs.watchlist)
     return path
 

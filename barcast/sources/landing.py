@@ -127,10 +127,11 @@ def land_new_batches(spark: SparkSession, path: str, quote_batches: DataFrame,
     some rows stored and no note, so for batches without one only rows that the table lacks
     are added. A second run appends nothing. A ticker that becomes tracked later lands then.
     """
-    waiting = quote_batches.join(finished_batches(spark, path), "batch_id", "left_anti")
+    kept = table_exists(spark, path)
+    waiting = quote_batches.join(finished_batches(spark, path), "batch_id", "left_anti") if kept else quote_batches
     landed = land_bars(waiting, fetch_manifest, watchlist)
     first = 0
-    if table_exists(spark, path):
+    if kept:
         first = route_tickers(waiting, fetch_manifest, watchlist).agg(F.min("batch_id")).first()[0]
         if first is None:
             return
@@ -139,8 +140,10 @@ def land_new_batches(spark: SparkSession, path: str, quote_batches: DataFrame,
         landed = landed.join(stored.select("symbol", "ingest_seq"), ["symbol", "ingest_seq"], "left_anti")
     append_bars(landed, path)
     # Every waiting batch with stored rows is complete now; of both tables this reads one column.
-    stored = read_bars(spark, path).where(F.col("ingest_seq") >= first << SEQ_SHIFT).select(batch_of().alias("batch_id")).distinct()
-    stored.join(waiting.select("batch_id"), "batch_id", "left_semi").write.mode("append").parquet(f"{path.rstrip('/')}_finished")
+    done = read_bars(spark, path).where(F.col("ingest_seq") >= first << SEQ_SHIFT).select(batch_of().alias("batch_id")).distinct()
+    if kept:
+        done = done.join(waiting.select("batch_id"), "batch_id", "left_semi")
+    done.write.mode("append").parquet(f"{path.rstrip('/')}_finished")
 
 
 def merge_new_bars(spark: SparkSession, path: str, landed: DataFrame) -> None:
