@@ -1 +1 @@
-"""Per-series random-forest regression with Spark MLlib."""
+"""Random-forest regression for every series."""
