@@ -62,7 +62,7 @@ def split_train_test(prepared: DataFrame, test_fraction: float = TEST_FRACTION,
 
     The choice is a seeded shuffle: the rows with the lowest hashes of (seed, symbol, date), which
     is uniform, blind to date order and independent of partitioning. Rows are counted by the
-    leading bits of their hash, so only those of one bucket are ever ranked, however long the series.
+    leading bits of their hash and ranked only within such a bucket, however long the series.
     """
     rows = cut_lineage(prepared.withColumn("_hash", F.xxhash64(F.lit(seed), "symbol", "date")))  # read twice
     rows = rows.withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS))
