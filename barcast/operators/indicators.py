@@ -22,10 +22,15 @@ POS = "_pos"
 _NULL_DATE_BUCKET = 1_000_000
 
 
+def date_bucket(column: str = "date") -> Column:
+    """The year of a date, and a later one for the NULL date."""
+    return F.coalesce(F.year(column), F.lit(_NULL_DATE_BUCKET)).cast("long")
+
+
 def _order(order: str, tie: list[Column]) -> tuple[list[Column], Column]:
     if order == "date":
         cols = [F.col("date").asc_nulls_last(), *tie]
-        bucket = F.coalesce(F.year("date"), F.lit(_NULL_DATE_BUCKET)).cast("long")
+        bucket = date_bucket()
     elif order == "date_desc":
         cols = [F.col("date").desc_nulls_last(), *tie]
         bucket = F.coalesce(-F.year("date"), F.lit(_NULL_DATE_BUCKET)).cast("long")

@@ -228,7 +228,7 @@ def exclusive_prefix(
 ) -> DataFrame:
     """For each row, ``combine`` folded over the ``_map`` of all earlier rows of its keys.
 
-    ``order`` is a non-negative integer column and ``combine`` must be associative with
+    ``order`` is an integer column and ``combine`` must be associative with
     ``identity`` as its neutral element. Rows are cut into chunks of ``fanout``
     consecutive orders; each chunk is reduced to one map, the chunk maps get their own
     prefixes one level up, and each row then folds only the earlier rows of its own
@@ -270,6 +270,8 @@ def blocked_ema(
     summary_source: DataFrame | None = None,
     prefix_fanout: int = 1024,
     prefix_levels: int = 2,
+    start: DataFrame | None = None,
+    last_name: str | None = None,
 ) -> DataFrame:
     """Add one exponential moving average of ``value_col`` per span, per ``key``.
 
@@ -280,6 +282,11 @@ def blocked_ema(
     the numbered rows before a window pass) from which the block maps are computed.
     Block maps are composed in chunks of ``prefix_fanout`` over ``prefix_levels``
     levels (see ``exclusive_prefix``).
+
+    ``start`` continues averages from earlier rows: it has one row per ``key`` with those
+    averages under ``out_names`` and ``last_pos``, the position of the last value in them,
+    counted like ``pos_col`` (0 or less before its first row). ``last_name`` adds the
+    position of the last value up to each row, from which a later call can go on.
     """
     spans = list(spans)
     names = list(out_names or [f"ema_{s}" for s in spans])
@@ -316,6 +323,12 @@ def blocked_ema(
     # Stored, as the prefixes read the maps more than once.
     summaries = cut_lineage(narrow.groupBy(key, _BLOCK).applyInPandas(summarize, summary_schema))
 
+    if start is not None:  # what went before is one more block in front
+        states = F.explode(F.array(*[F.struct(F.lit(s).alias("span"), F.col(n).alias("y")) for s, n in zip(spans, names)]))
+        summaries = summaries.unionByName(start.select(key, "last_pos", states.alias("s")).where("s.y is not null").select(
+            key, F.lit(-1).cast("long").alias(_BLOCK), "s.span", F.col("last_pos").alias("anchor_pos"), F.col("s.y").alias("anchor_x"),
+            "last_pos", F.lit(1.0).alias("coef_a"), F.lit(0.0).alias("coef_b")))
+
     # State entering each block: the composition of all earlier blocks' maps, found
     # chunk by chunk so that no task folds more than a bounded run of block maps.
     maps = summaries.select(key, "span", _BLOCK, _summary_struct().alias(_MAP))
@@ -341,6 +354,7 @@ def blocked_ema(
     finished_schema = T.StructType(
         [T.StructField(key, T.StringType()), T.StructField(pos_col, T.LongType())]
         + [T.StructField(n, T.DoubleType()) for n in names]
+        + ([T.StructField(last_name, T.LongType())] if last_name else [])
     )
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -351,10 +365,15 @@ def blocked_ema(
             name: _finish_block(positions, values, s, pdf[f"_y_{s}"].iat[0], pdf[f"_l_{s}"].iat[0])
             for s, name in zip(spans, names)
         }
+        if last_name:
+            last = pd.Series(positions, dtype="Int64").where(~np.isnan(values)).ffill()
+            carried = pdf[f"_l_{spans[0]}"].iat[0]
+            averages[last_name] = last if pd.isna(carried) else last.fillna(int(carried))
         return pd.DataFrame({key: pdf[key].to_numpy(), pos_col: positions, **averages})
 
     finished = narrow.join(carry_wide, [key, _BLOCK], "left").groupBy(key, _BLOCK).applyInPandas(finish, finished_schema)
-    return df.drop(_BLOCK).join(finished, [key, pos_col]).select(*[c for c in df.columns if c != _BLOCK], *names)
+    return df.drop(_BLOCK).join(finished, [key, pos_col]).select(
+        *[c for c in df.columns if c != _BLOCK], *names, *([last_name] if last_name else []))
 
 
 # The per-block functions run in Python workers; ship them with the task.
