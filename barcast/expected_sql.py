@@ -279,6 +279,37 @@ FROM landed l JOIN firsts f ON l.symbol = f.symbol AND l.date IS NOT DISTINCT FR
 GROUP BY l.symbol, l.date
 HAVING count(*) >= 2""")
 
+BAR_VERSION_HISTORY = _with(LANDED_BARS_CTE, f"""
+, compared AS (
+    SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{p} IS DISTINCT FROM lag({p}) OVER w" for p in _PRICES)} AS begins
+    FROM landed WHERE date IS NOT NULL
+    WINDOW w AS (PARTITION BY symbol, date ORDER BY ingest_seq)
+)
+SELECT symbol, date, row_number() OVER w AS version, {", ".join(_PRICES)},
+       ingest_seq AS valid_from, lead(ingest_seq) OVER w AS valid_to
+FROM compared WHERE begins
+WINDOW w AS (PARTITION BY symbol, date ORDER BY ingest_seq)""")
+
+# Every missed day as a row; days with the same number of own bars before them form a gap.
+REFETCH_PLAN = _with(LANDED_BARS_CTE, """
+, present AS (SELECT DISTINCT symbol, date FROM landed WHERE date IS NOT NULL),
+spans AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date FROM present GROUP BY symbol),
+spanning AS (
+    SELECT d.date, count(*) AS n FROM (SELECT DISTINCT date FROM present) d JOIN spans s ON d.date BETWEEN s.first_date AND s.last_date
+    GROUP BY d.date
+),
+trading AS (
+    SELECT p.date FROM present p JOIN spanning s ON p.date = s.date GROUP BY p.date, s.n HAVING 2 * count(*) >= s.n
+),
+missed AS (
+    SELECT s.symbol, t.date, (SELECT count(*) FROM present p WHERE p.symbol = s.symbol AND p.date < t.date) AS bars_before
+    FROM spans s JOIN trading t ON t.date > s.first_date
+    WHERE (t.date < s.last_date OR s.symbol IN (SELECT symbol FROM watchlist WHERE active))
+      AND NOT EXISTS (SELECT 1 FROM present p WHERE p.symbol = s.symbol AND p.date = t.date)
+)
+SELECT symbol, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days
+FROM missed GROUP BY symbol, bars_before""")
+
 SERIES_COVERAGE = _with(LANDED_BARS_CTE, """
 SELECT symbol, min(date) AS first_date, max(date) AS last_date,
        count(*) AS landed_rows, count(DISTINCT date) AS distinct_dates,
@@ -375,6 +406,8 @@ BY_QUERY: dict[str, str] = {
     "bar_validation_report": BAR_VALIDATION_REPORT,
     "batch_reconciliation": BATCH_RECONCILIATION,
     "duplicate_bar_report": DUPLICATE_BAR_REPORT,
+    "bar_version_history": BAR_VERSION_HISTORY,
+    "refetch_plan": REFETCH_PLAN,
     "series_coverage": SERIES_COVERAGE,
     "watchlist_coverage": WATCHLIST_COVERAGE,
     "feature_gap_report": FEATURE_GAP_REPORT,

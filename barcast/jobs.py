@@ -18,11 +18,11 @@ from barcast.functions import coerce_timestamp as coerce_timestamp_col
 from barcast.functions import ieee_divide as ieee_divide_col
 from barcast.functions import pivot_point, resistance1, resistance2, row_mean as row_mean_col, support1, support2
 from barcast.model.forests import ForestParams, feature_importance, rmse_by_symbol, score
-from barcast.operators import cleaning, indicators, joins, ordering, reports, sketches
+from barcast.operators import cleaning, gaps, history, indicators, joins, ordering, reports, sketches
 from barcast.operators.dedup import dedup_bars as dedup
 from barcast.plans import joined as joined_plan
 from barcast.plans import daily, forecasting, listing, modelling, technical, training
-from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, OHLC, TECHNICAL_SCHEMA
+from barcast.schema import BARS_SCHEMA, FEATURE_COLUMNS, JOINED_SCHEMA, LABEL, OHLC, SEQ_SHIFT, TECHNICAL_SCHEMA
 from barcast.session import cut_lineage, new_work_dir
 from barcast.sources import landing
 from barcast.sources.layers import read_layer, replace_series, scan_series as scan_layer, write_series
@@ -384,6 +384,26 @@ def duplicate_bar_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_bar_report(_landed(Inputs(spark, folder)))
 
 
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each bar; beside it, the bars as they stood before the batch that changed any last."""
+    landed = _landed(Inputs(spark, folder))
+    path = new_work_dir(spark, "versions")
+    write_series(history.bar_versions(landed), f"{path}/history")
+    # The folders name the series; their type is not to be guessed.
+    versions = spark.read.schema(history.VERSION_SCHEMA).parquet(f"{path}/history").select(*history.VERSION_SCHEMA.fieldNames())
+    newest = versions.agg(F.max("valid_from")).first()[0]
+    if newest is not None:
+        before = (newest >> SEQ_SHIFT << SEQ_SHIFT) - 1
+        write_series(history.bars_as_of(versions, before), f"{path}/before-newest-change")
+    return versions
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days that each series lacks, as date ranges to fetch again."""
+    i = Inputs(spark, folder)
+    return gaps.refetch_plan(_landed(i), i.watchlist)
+
+
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' landed span, rows, distinct and missing dates, and extra copies."""
     return reports.series_coverage(_landed(Inputs(spark, folder)))
