@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +157,14 @@ def test_forests_depend_neither_on_partitions_nor_on_other_series(spark):
     assert {s: (r.rows, len(r.trees)) for s, r in together.items()} == {"A": (60, 20), "B": (2, 20), "C": (50, 20)}
 
 
+def test_growing_stores_each_row_once(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    rows = joined_df(spark, joined_rows("A", 60) + joined_rows("B", 40))
+    before = set(folder.iterdir())
+    forests = grow_forests(rows, SMALL_FOREST)
+    assert len(set(folder.iterdir()) - before) == 2 and forests.count() == 2  # the rows and the forests
+
+
 def test_single_row_and_equal_labels_are_predicted_as_they_are(spark):
     flat = [(*r[:-1], 7.0) for r in joined_rows("FLAT", 30)]
     rows = joined_df(spark, joined_rows("ONE", 1) + flat)
