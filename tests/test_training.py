@@ -162,7 +162,7 @@ def test_growing_stores_each_row_once(spark):
     rows = joined_df(spark, joined_rows("A", 60) + joined_rows("B", 40))
     before = set(folder.iterdir())
     forests = grow_forests(rows, SMALL_FOREST)
-    assert len(set(folder.iterdir()) - before) == 2 and forests.count() == 2  # the rows and the forests
+    assert len(set(folder.iterdir()) - before) == 1 and forests.count() == 2  # the forests alone
 
 
 def test_single_row_and_equal_labels_are_predicted_as_they_are(spark):
