@@ -62,3 +62,10 @@ def test_a_new_day_leaves_earlier_years_alone(spark):
     before = files()
     continue_technical(spark, path, spark.createDataFrame(rows[899:], BARS_SCHEMA))
     assert {year for year, _ in before - files()} == {2023}
+
+
+def test_files_are_shared_by_series_and_the_others_keep_their_rows(spark):
+    rows = bars(spark, [(f"s{k}", 10 * k + n, n) for k in range(80) for n in range(3)])
+    path = check(spark, [rows, bars(spark, [("s7", 5000, 3)], seed=1)])
+    files = spark.read.parquet(path).selectExpr("_metadata.file_path as file").distinct()
+    assert files.count() <= 32  # one for each group of series in the only year
