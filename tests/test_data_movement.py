@@ -19,3 +19,10 @@ def _plan(df) -> str:
 
 def test_averages_join_their_rows_without_a_shuffle(spark):
     assert not re.search(r"hashpartitioning\(symbol#\d+, _pos#", _plan(technical.technical_features(_bars(spark))))
+
+
+def test_averages_by_arrival_store_landed_rows_alone(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(technical, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    assert technical.technical_features_as_ingested(_bars(spark)).count() == 80
+    assert len(stored) == 1
