@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from barcast.plans import technical
+from barcast.plans import listing, technical
 from barcast.schema import BARS_SCHEMA
 
 
@@ -26,3 +26,9 @@ def test_averages_by_arrival_store_landed_rows_alone(spark, monkeypatch):
     monkeypatch.setattr(technical, "cut_lineage", lambda df: stored.append(df.columns) or df)
     assert technical.technical_features_as_ingested(_bars(spark)).count() == 80
     assert len(stored) == 1
+
+
+def test_listing_reads_its_layers_once(spark, tmp_path):
+    _bars(spark).write.parquet(f"{tmp_path}/bars")
+    listed = listing.database_listing({"bars": spark.read.parquet(f"{tmp_path}/bars")})
+    assert "parquet" not in _plan(listed) and listed.count() == 80
