@@ -6,7 +6,8 @@ import datetime as dt
 import re
 
 from barcast.plans import listing, technical
-from barcast.schema import BARS_SCHEMA
+from barcast.schema import BARS_SCHEMA, TECHNICAL_SCHEMA
+from barcast.sources.layers import read_layer, replace_series
 
 
 def _bars(spark):
@@ -32,3 +33,11 @@ def test_listing_reads_its_layers_once(spark, tmp_path):
     _bars(spark).write.parquet(f"{tmp_path}/bars")
     listed = listing.database_listing({"bars": spark.read.parquet(f"{tmp_path}/bars")})
     assert "parquet" not in _plan(listed) and listed.count() == 80
+
+
+def test_series_are_replaced_from_where_they_lie(spark, tmp_path):
+    layer = technical.technical_features(_bars(spark))
+    for rows in (layer, layer.where("symbol = 'B'").withColumn("close", layer["close"] + 1)):
+        replace_series(rows, f"{tmp_path}/layer", together=True)
+    kept = read_layer(spark, f"{tmp_path}/layer", TECHNICAL_SCHEMA).groupBy("symbol").sum("close").collect()
+    assert dict(kept) == {"A": 820.0, "B": 860.0}
