@@ -11,16 +11,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barcast.model.forests import FITTED_SCHEMA, FOREST_SCHEMA, ForestParams, fit_forests
 from barcast.plans.training import prepare_training as training_prepare
-from barcast.plans.training import split_train_test, training_status
+from barcast.plans.training import last_test_rows, training_status, with_split
 from barcast.schema import LABEL
-from barcast.session import cut_lineage, new_work_dir
+from barcast.session import new_work_dir
 from barcast.sources.layers import replace_series, write_series
 
 
+SCORES_SCHEMA = "symbol string, pos bigint, prediction double"
+
+
 @dataclass
 class TrainedSeries:
     rows: DataFrame
@@ -30,14 +32,16 @@ class TrainedSeries:
 
 
 def store_split_rows(spark: SparkSession, prepared: DataFrame) -> DataFrame:
-    """Split the prepared rows and write them once, partitioned by series.
+    """Write the prepared rows once, from where they lie, and split them as they are read.
 
-    The written table cuts the lineage back to the landed bars.
+    The written table cuts the lineage back to the landed bars. Beside it stands one row for each series, the end of its test rows.
     """
-    split = split_train_test(prepared)
     path = new_work_dir(spark, "training-rows")
-    write_series(split, path)
-    return spark.read.schema(split.schema).parquet(path).select(*split.columns)
+    prepared.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/rows")
+    rows = spark.read.schema(prepared.schema).parquet(f"{path}/rows")
+    last = last_test_rows(rows)
+    last.write.parquet(f"{path}/last-test-rows")
+    return with_split(rows, spark.read.schema(last.schema).parquet(f"{path}/last-test-rows"))
 
 
 def read_forests(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +50,9 @@ def read_forests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_predictions(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Stored scores of all series, in the columns of ``rows`` plus ``prediction``."""
-    schema = T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())])
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    """``rows`` of all scored series with their stored ``prediction``."""
+    scores = spark.read.schema(SCORES_SCHEMA).parquet(root)
+    return rows.join(scores, ["symbol", "pos"]).select(*rows.columns, "prediction")
 
 
 def train_and_score(spark: SparkSession, joined: DataFrame, prepared: DataFrame,
@@ -70,13 +74,15 @@ def _train(spark: SparkSession, rows: DataFrame, status: DataFrame, trainable: D
     """Grow, store and apply the forests of the series in ``trainable``.
 
     Forests are much larger than the rows they are grown from. The task that grows one scores the series with it, and
-    both are written where they are: one file for each series.
+    both are written where they are: one file for each series. Of a scored row only its position is stored again.
     """
-    grown = cut_lineage(trainable.select("symbol").distinct())  # the stored rows may be replaced later
+    # Stored, as the rows they were chosen by may be replaced later; Spark knows how few they are and moves no forest to join them.
+    names = f"{new_work_dir(spark, 'grown')}/series"
+    trainable.select("symbol").distinct().write.parquet(names)
+    grown = spark.read.schema("symbol string").parquet(names)
     write_series(fit_forests(rows.join(grown, "symbol", "left_semi"), params), models_root, together=True)
     stored = spark.read.schema(FITTED_SCHEMA).parquet(models_root).join(grown, "symbol", "left_semi")
-    fitted = stored.select("symbol", F.inline("fitted"))
-    replace_series(rows.join(fitted, ["symbol", "pos"]).select(*rows.columns, "prediction"), predictions_root)
+    replace_series(stored.select("symbol", F.inline("fitted")), predictions_root, together=True)
     forests = read_forests(spark, models_root).join(grown, "symbol", "left_semi")
     ok = status.where("status = 'ok'").select("symbol")
     predictions = read_predictions(spark, rows, predictions_root).join(ok, "symbol", "left_semi")

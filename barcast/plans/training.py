@@ -8,7 +8,7 @@ reason and never block the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.cleaning import drop_incomplete
@@ -61,18 +61,37 @@ def split_train_test(prepared: DataFrame, test_fraction: float = TEST_FRACTION,
     """Add ``split``: exactly ceil(test_fraction * n) rows per symbol are ``test``.
 
     The choice is a seeded shuffle: the rows with the lowest hashes of (seed, symbol, date), which
-    is uniform, blind to date order and independent of partitioning. Rows are counted by the
-    leading bits of their hash and ranked only within such a bucket, however long the series.
+    is uniform, blind to date order and independent of partitioning.
     """
-    rows = cut_lineage(prepared.withColumn("_hash", F.xxhash64(F.lit(seed), "symbol", "date")))  # read twice
-    rows = rows.withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS))
+    rows = cut_lineage(prepared)  # read twice
+    return with_split(rows, last_test_rows(rows, test_fraction, seed), seed)
+
+
+def _shuffled(seed: int) -> Column:
+    """What the rows of a series are ordered by for the choice of its test rows."""
+    return F.struct(F.xxhash64(F.lit(seed), "symbol", "date").alias("hash"), "pos")
+
+
+def with_split(prepared: DataFrame, last: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``split`` by the last test row of every series."""
+    test = _shuffled(seed) <= F.col("_last")
+    return prepared.join(last, "symbol", "left").select(*prepared.columns, F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+
+
+def last_test_rows(prepared: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
+    """``symbol, _last``: the place of each series' last test row in its shuffled order.
+
+    Rows are counted by the leading bits of their hash and ranked only within the bucket where the test
+    rows end, however long the series. Only symbols, dates and positions are read.
+    """
+    rows = prepared.select("symbol", _shuffled(seed).alias("_last")).withColumn("_bucket", F.shiftright("_last.hash", 64 - BUCKET_BITS))
     series = Window.partitionBy("symbol")
     lower = F.coalesce(F.sum("_n").over(series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     counts = rows.groupBy("symbol", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    left = counts.select("symbol", "_bucket", (F.ceil(F.sum("_n").over(series) * F.lit(test_fraction)) - lower).alias("_left"))
-    rank = F.row_number().over(Window.partitionBy("symbol", "_bucket").orderBy("_hash", "date"))
-    placed = rows.join(left, ["symbol", "_bucket"]).withColumn("split", F.when(rank <= F.col("_left"), F.lit("test")).otherwise(F.lit("train")))
-    return placed.select(*prepared.columns, "split")
+    left = counts.select("symbol", "_bucket", "_n", (F.ceil(F.sum("_n").over(series) * F.lit(test_fraction)) - lower).alias("_left"))
+    rank = F.row_number().over(Window.partitionBy("symbol", "_bucket").orderBy("_last"))
+    ending = rows.join(left.where("_left between 1 and _n").drop("_n"), ["symbol", "_bucket"])
+    return ending.withColumn("_rank", rank).where("_rank = _left").select("symbol", "_last")
 
 
 def split_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -165,6 +165,22 @@ def test_growing_stores_each_row_once(spark):
     assert len(set(folder.iterdir()) - before) == 1 and forests.count() == 2  # the forests alone
 
 
+def test_importance_is_kept_beside_the_trees(spark):
+    forests = grow_forests(joined_df(spark, joined_rows("A", 60)), SMALL_FOREST)
+    found = {r.feature: r.importance for r in feature_importance(forests.drop("trees")).collect()}  # no tree is read
+    assert len(found) == 21 and math.isclose(sum(found.values()), 1)
+
+
+def test_training_stores_features_once(spark, monkeypatch):
+    copies, scores = [], new_work_dir(spark, "scores-test")
+    monkeypatch.setattr(training, "cut_lineage", lambda df: copies.append(df.columns) or df)
+    joined = joined_df(spark, joined_rows("A", 60) + joined_rows("B", 40))
+    run = modelling.train_and_score(spark, joined, training.prepare_training(joined), SMALL_FOREST, predictions_root=scores)
+    assert not [columns for columns in copies if "sma_7" in columns]  # the training rows alone hold them
+    assert set(spark.read.parquet(scores).columns) == {"symbol", "pos", "prediction"}
+    assert run.predictions.columns == [*run.rows.columns, "prediction"] and run.predictions.count() == 100
+
+
 def test_single_row_and_equal_labels_are_predicted_as_they_are(spark):
     flat = [(*r[:-1], 7.0) for r in joined_rows("FLAT", 30)]
     rows = joined_df(spark, joined_rows("ONE", 1) + flat)
