@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import bounded_sample, rebatch, stretches_of
+from barcast.llm.frames import STRETCH, bounded_sample, rebatch, stretches_of
 from barcast.llm.words import mix
 
 UNKNOWN = "und"
@@ -152,10 +151,12 @@ def language_column(model: LanguageFilter, text: Column) -> Column:
     A null text, or one without a letter, gets ``und`` and 0; ties go to the language first in
     the alphabet.
     """
-    @F.pandas_udf("language string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, score = model.identify(batch.tolist())
-            yield pd.DataFrame({"language": names, "score": score})
+    @F.arrow_udf("language string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Only a few texts at a time become Python strings.
+            parts = [model.identify(b.column("text").to_pylist()) for b in rebatch([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", STRETCH)]
+            names, scores = [n for part, _ in parts for n in part], [s for _, part in parts for s in part]
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["language", "score"])
 
     return identify(F.coalesce(text, F.lit("")))

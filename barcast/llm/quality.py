@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,12 +77,12 @@ def learn_quality(labelled: DataFrame, label_col: str = "quality", id_col: str =
 
 def score_column(model: FactorisationMachine, text: Column, size: Column) -> Column:
     """Score of whole texts between 0 and 1; a null or empty text is scored by its structure."""
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")  # texts stay in the buffers they came in
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, sizes in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(sizes.astype(float))], names=["text", "size"])
+            batch = pa.RecordBatch.from_arrays([texts, sizes], names=["text", "size"])
             parts = [model.predict(extract(b.column("text"), BITS, metadata=b.column("size").to_numpy(zero_copy_only=False)))
                      for b in rebatch([batch], "text", BATCH_BYTES)]
-            yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+            yield pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return score(F.coalesce(text, F.lit("")), size.cast("double"))

@@ -97,3 +97,13 @@ def test_more_than_64_languages():
     texts = ["".join(chr(0x4E00 + 10 * k + i) for i in range(10)) for k in range(150)]
     names = [f"l{k:03}" for k in range(150)]
     assert LanguageFilter.build(names, *ngrams(texts)).identify(texts)[0] == names
+
+
+def test_languages_are_told_of_few_texts_at_a_time(spark):
+    class Counting:  # made up: names the number of texts it got as their language
+        def identify(self, texts):
+            return [str(len(texts))] * len(texts), [0.5] * len(texts)
+
+    docs = spark.range(6, numPartitions=1).select(F.expr("repeat('ab ', 400000)").alias("text"))
+    found = docs.select(language_column(Counting(), F.col("text")).alias("found")).select("found.*").collect()
+    assert [tuple(r) for r in found] == [("1", 0.5)] * 6
